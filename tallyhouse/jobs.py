@@ -10,14 +10,19 @@ purpose is to store a table write it to the warehouse (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import audit as AU
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import datasets as DS
+from tallyhouse.plans import loads as LO
 from tallyhouse.plans import metadata as ME
 from tallyhouse.plans import templates as TE
+from tallyhouse.plans import verifications as VE
+from tallyhouse.schemas import ANALYTICS_SUMMARY, CURATED_ARCHIVED, CURATED_UPLOADED, CURATED_VERIFICATIONS
 from tallyhouse.session import use_utc
-from tallyhouse.sources.landed import read_items, read_source
+from tallyhouse.sinks.warehouse import Warehouse, new_run_id
+from tallyhouse.sources.landed import capped_rows, read_items, read_source, segment_capped
 
 
 class Landing:
@@ -130,3 +135,183 @@ def demands_summary(spark: SparkSession, landing: str) -> DataFrame:
     """Uploaded and archived demand counts per month and sending firm."""
     src = Landing(spark, landing)
     return DS.demands_summary(src.uploaded(), src.archived())
+
+
+# Verifications --------------------------------------------------------------
+
+
+def _report(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
+    src = Landing(spark, landing)
+    return src.source("verify_report_rows"), src.source("verify_fields")
+
+
+def ingest_verifications_table(spark: SparkSession, landing: str) -> DataFrame:
+    """The typed 46-column verification table, one row per requestId (not published)."""
+    rows, fields = _report(spark, landing)
+    return VE.build_verifications(rows, fields)
+
+
+def report_field_names(spark: SparkSession, landing: str) -> DataFrame:
+    """Each catalog field's column name, report use and name collisions."""
+    rows, fields = _report(spark, landing)
+    return VE.report_field_names(fields, rows)
+
+
+def check_report_columns(spark: SparkSession, landing: str) -> DataFrame:
+    """Schema drift between the landed report and the verification table."""
+    rows, fields = _report(spark, landing)
+    return VE.report_column_findings(fields, rows)
+
+
+def report_repeats(spark: SparkSession, landing: str) -> DataFrame:
+    """Requests that appear in more than one landed report row."""
+    rows, fields = _report(spark, landing)
+    return VE.report_repeats(rows, fields)
+
+
+def cleaning_null_counts(spark: SparkSession, landing: str) -> DataFrame:
+    """Per cleaned verification column, how many non-blank values the cleaning nulled."""
+    rows, fields = _report(spark, landing)
+    return VE.cleaning_null_counts(rows, fields)
+
+
+def capped_report_read(spark: SparkSession, landing: str, n: int = 500) -> DataFrame:
+    """The first ``n`` landed report rows in (fetchedAt, pageNo, rowNo) order."""
+    rows, _ = _report(spark, landing)
+    return capped_rows(rows, n, ["fetchedAt", "pageNo", "rowNo"]).select("fetchedAt", "pageNo", "rowNo", "record")
+
+
+def segment_capped_scan(spark: SparkSession, landing: str, n: int = 1000) -> DataFrame:
+    """A debug read of the document source, at most an equal share of ``n`` per scan segment."""
+    docs = read_source(spark, landing, "demand_documents")
+    return segment_capped(docs, n).select("item", "scanSegment", "landedAt")
+
+
+# Loads and publishing -------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(use_utc(spark))
+
+
+def ingest_demands(spark: SparkSession, landing: str) -> DataFrame:
+    """Load the four demand sources into raw tables, published together after checks."""
+    summary, _ = LO.ingest_demands(spark, LO.DemandSources.read(use_utc(spark), landing), _warehouse(spark))
+    return summary
+
+
+def resume_interrupted_ingest(spark: SparkSession, landing: str) -> DataFrame:
+    """Finish an interrupted demand load: abandon the unfinished run and load again."""
+    summary, _ = LO.resume_ingest_demands(spark, LO.DemandSources.read(use_utc(spark), landing), _warehouse(spark))
+    return summary
+
+
+def ingest_verifications(spark: SparkSession, landing: str) -> DataFrame:
+    """The typed verification table, stored as a run and published when requestId is unique."""
+    rows, fields = _report(spark, landing)
+    stored, _ = LO.ingest_verifications(spark, rows, fields, _warehouse(spark))
+    return stored
+
+
+def curated_verifications(spark: SparkSession, landing: str) -> DataFrame:
+    """The published reporting copy of the verification table; every request kept."""
+    rows, fields = _report(spark, landing)
+    table = VE.build_verifications(rows, fields)
+    stored, _ = LO.publish_dataset(_warehouse(spark), "curated_verifications", CURATED_VERIFICATIONS, table)
+    return stored
+
+
+def demands_uploaded_published(spark: SparkSession, landing: str) -> DataFrame:
+    """The uploaded-demands dataset, stored and published when its key is unique."""
+    stored, _ = LO.publish_dataset(_warehouse(spark), "demands_uploaded", CURATED_UPLOADED, Landing(spark, landing).uploaded())
+    return stored
+
+
+def demands_archived_published(spark: SparkSession, landing: str) -> DataFrame:
+    """The archived-demands dataset, stored; published only when its key is unique."""
+    stored, _ = LO.publish_dataset(_warehouse(spark), "demands_archived", CURATED_ARCHIVED, Landing(spark, landing).archived())
+    return stored
+
+
+def demands_summary_published(spark: SparkSession, landing: str) -> DataFrame:
+    """The monthly summary, stored and published when (month, sendingFirm) is unique."""
+    stored, _ = LO.publish_dataset(_warehouse(spark), "demands_summary", ANALYTICS_SUMMARY, demands_summary(spark, landing))
+    return stored
+
+
+def refresh_views(spark: SparkSession, landing: str) -> DataFrame:
+    """Recompute and publish the four reporting datasets together; row count per dataset."""
+    src = Landing(spark, landing)
+    rows, fields = _report(spark, landing)
+    out, _ = LO.refresh_views(
+        spark, src.cases(), src.metadata(), src.templates(), src.audit(), VE.build_verifications(rows, fields), _warehouse(spark)
+    )
+    return out
+
+
+def daily_warehouse_run(spark: SparkSession, landing: str) -> DataFrame:
+    """The scheduled run: both ingests, then the refresh; row count per published table."""
+    return LO.daily_warehouse_run(use_utc(spark), landing, _warehouse(spark))
+
+
+def validate_and_publish(spark: SparkSession, landing: str) -> DataFrame:
+    """Write the five raw tables as a snapshot and publish it only when every check passes."""
+    return LO.validate_and_publish(use_utc(spark), landing, _warehouse(spark))
+
+
+def build_metrics(spark: SparkSession, landing: str) -> DataFrame:
+    """The builders' counters as a table."""
+    return LO.build_metrics(spark, LO.DemandSources.read(use_utc(spark), landing))
+
+
+def missing_required_fields(spark: SparkSession, landing: str) -> DataFrame:
+    """Built raw rows with NULL required fields."""
+    src = Landing(spark, landing)
+    return LO.missing_required_fields(src.metadata(), src.templates(), src.audit())
+
+
+def duplicate_key_findings(spark: SparkSession, landing: str) -> DataFrame:
+    """Repeated unique keys in the four reporting datasets."""
+    src = Landing(spark, landing)
+    rows, fields = _report(spark, landing)
+    uploaded, archived = src.uploaded(), src.archived()
+    return LO.duplicate_key_findings(
+        {
+            "demands_uploaded": (uploaded, list(CURATED_UPLOADED.key)),
+            "demands_archived": (archived, list(CURATED_ARCHIVED.key)),
+            "curated_verifications": (VE.build_verifications(rows, fields), list(CURATED_VERIFICATIONS.key)),
+            "demands_summary": (DS.demands_summary(uploaded, archived), list(ANALYTICS_SUMMARY.key)),
+        }
+    )
+
+
+# Cut-over point of the earlier snapshot compared by refresh_diff.
+DIFF_CUTOVER = "2025-01-01 00:00:00"
+
+
+def refresh_diff(spark: SparkSession, landing: str, cutover: str = DIFF_CUTOVER) -> DataFrame:
+    """Documents inserted, deleted or changed between the uploaded dataset as of ``cutover`` and now.
+
+    The earlier snapshot is computed from the source rows landed before the
+    cut-over; the stored dataset is then updated with only the changed keys.
+    """
+    spark = use_utc(spark)
+    sources = LO.DemandSources.read(spark, landing)
+    before = sources.where(F.col("landedAt") < F.to_timestamp(F.lit(cutover)))
+
+    def uploaded(s: LO.DemandSources) -> DataFrame:
+        return DS.demands_uploaded(CA.build_cases(s.documents), ME.build_metadata(s.metadata), TE.build_templates(s.templates))
+
+    wh = _warehouse(spark)
+    old_stored, _ = LO.publish_dataset(wh, "demands_uploaded", CURATED_UPLOADED, uploaded(before))
+    new = uploaded(sources)
+    diff = LO.refresh_diff(old_stored, new)
+    LO.publish_dataset(wh, "demands_uploaded", CURATED_UPLOADED, LO.apply_diff(old_stored, new, diff, list(CURATED_UPLOADED.key)))
+    return diff
+
+
+def export_csv(spark: SparkSession, landing: str) -> DataFrame:
+    """The uploaded-demands dataset exported as CSV under the warehouse's export folder, read back."""
+    wh = _warehouse(spark)
+    path = f"{wh.root}/exports/demands_uploaded/run={new_run_id()}"
+    return LO.export_csv(spark, Landing(spark, landing).uploaded(), path)

@@ -76,11 +76,23 @@ def parsed_metadata(metadata: DataFrame, keep_item: bool = False) -> DataFrame:
     ).select("_digest", *(["item"] if keep_item else []), "_v", reject_reason(F.col("_v")).alias("reason"))
 
 
+def status_entries(v: Column, status: str) -> Column:
+    """Number of history entries with this status and a non-null timestamp."""
+    h = F.coalesce(history(v), F.array().cast("array<variant>"))
+    return F.size(F.filter(h, lambda e: (_status(e) == status) & _time_set(e)))
+
+
 def classify_metadata(metadata: DataFrame) -> DataFrame:
-    """One row per distinct item text: digest, reject reason and the metadata columns."""
+    """One row per distinct item text: digest, reject reason, status-entry counts and the metadata columns."""
     parsed = parsed_metadata(metadata)
     cols = metadata_columns(F.col("_v"))
-    return parsed.select("_digest", "reason", *[cols[f.name].cast(f.dataType).alias(f.name) for f in METADATA.fields]).distinct()
+    return parsed.select(
+        "_digest",
+        "reason",
+        status_entries(F.col("_v"), RECEIVED).alias("_receipts"),
+        status_entries(F.col("_v"), ARCHIVED).alias("_archives"),
+        *[cols[f.name].cast(f.dataType).alias(f.name) for f in METADATA.fields],
+    ).distinct()
 
 
 def build_metadata(metadata: DataFrame) -> DataFrame:
