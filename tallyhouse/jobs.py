@@ -15,11 +15,24 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import audit as AU
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import datasets as DS
+from tallyhouse.operators.merge import merge_by_key
+from tallyhouse.plans import history as HI
 from tallyhouse.plans import loads as LO
+from tallyhouse.plans import prediction as PR
+from tallyhouse.plans import reports as RP
 from tallyhouse.plans import metadata as ME
 from tallyhouse.plans import templates as TE
 from tallyhouse.plans import verifications as VE
-from tallyhouse.schemas import ANALYTICS_SUMMARY, CURATED_ARCHIVED, CURATED_UPLOADED, CURATED_VERIFICATIONS
+from tallyhouse.schemas import (
+    ANALYTICS_SUMMARY,
+    CURATED_ARCHIVED,
+    CURATED_FIRM_HISTORY,
+    CURATED_UPLOADED,
+    CURATED_VERIFICATIONS,
+    RAW_CASE_VERSIONS,
+    RAW_METADATA_CURRENT,
+    RAW_VERIFICATIONS,
+)
 from tallyhouse.session import use_utc
 from tallyhouse.sinks.warehouse import Warehouse, new_run_id
 from tallyhouse.sources.landed import capped_rows, read_items, read_source, segment_capped
@@ -315,3 +328,180 @@ def export_csv(spark: SparkSession, landing: str) -> DataFrame:
     wh = _warehouse(spark)
     path = f"{wh.root}/exports/demands_uploaded/run={new_run_id()}"
     return LO.export_csv(spark, Landing(spark, landing).uploaded(), path)
+
+
+# Reports --------------------------------------------------------------------
+
+
+def _verifications(spark: SparkSession, landing: str) -> DataFrame:
+    rows, fields = _report(spark, landing)
+    return VE.build_verifications(rows, fields)
+
+
+def firm_monthly_funnel(spark: SparkSession, landing: str) -> DataFrame:
+    """Per firm and month: uploaded, acknowledged and archived documents."""
+    src = Landing(spark, landing)
+    return RP.firm_monthly_funnel(src.cases(), src.metadata())
+
+
+def time_to_archive_by_firm(spark: SparkSession, landing: str) -> DataFrame:
+    """Per firm: count, mean, exact median and maximum days from upload to archive."""
+    src = Landing(spark, landing)
+    return RP.time_to_archive_by_firm(src.uploaded(), src.archived())
+
+
+def approx_archive_delay_quantiles(spark: SparkSession, landing: str) -> DataFrame:
+    """Per firm: approximate median and 90th percentile of days to archive."""
+    src = Landing(spark, landing)
+    return RP.approx_archive_delay_quantiles(src.uploaded(), src.archived())
+
+
+def carrier_monthly_volume(spark: SparkSession, landing: str) -> DataFrame:
+    """Monthly demands per carrier with distinct firms and claims."""
+    return RP.carrier_monthly_volume(Landing(spark, landing).uploaded())
+
+
+def archive_reason_breakdown(spark: SparkSession, landing: str) -> DataFrame:
+    """Archived demands by month and archive reason."""
+    return RP.archive_reason_breakdown(Landing(spark, landing).archived())
+
+
+def template_usage(spark: SparkSession, landing: str) -> DataFrame:
+    """Uploaded documents per template with its client-level flag."""
+    src = Landing(spark, landing)
+    return RP.template_usage(src.metadata(), src.templates())
+
+
+def verification_turnaround(spark: SparkSession, landing: str) -> DataFrame:
+    """Per firm and month: reportable requests, closures and hours open."""
+    return RP.verification_turnaround(_verifications(spark, landing))
+
+
+def firm_monthly_billing(spark: SparkSession, landing: str) -> DataFrame:
+    """Invoice basis per firm and month."""
+    src = Landing(spark, landing)
+    summary = DS.demands_summary(src.uploaded(), src.archived())
+    return RP.firm_monthly_billing(summary, RP.verification_turnaround(_verifications(spark, landing)))
+
+
+def claim_cross_reference(spark: SparkSession, landing: str) -> DataFrame:
+    """Uploaded demands matched to verification requests for the same claim."""
+    return RP.claim_cross_reference(Landing(spark, landing).uploaded(), _verifications(spark, landing))
+
+
+def duplicate_demand_groups(spark: SparkSession, landing: str) -> DataFrame:
+    """Documents linked by shared claim numbers or matter ids, grouped transitively."""
+    return RP.duplicate_demand_groups(Landing(spark, landing).cases())
+
+
+def firm_spelling_variants(spark: SparkSession, landing: str) -> DataFrame:
+    """Firm names stored in several spellings."""
+    return RP.firm_spelling_variants(Landing(spark, landing).cases(), _verifications(spark, landing))
+
+
+def approx_distinct_claims_by_carrier(spark: SparkSession, landing: str) -> DataFrame:
+    """Approximate distinct claims per carrier."""
+    return RP.approx_distinct_claims_by_carrier(Landing(spark, landing).cases())
+
+
+def approx_verify_time_percentiles(spark: SparkSession, landing: str) -> DataFrame:
+    """Approximate median and 95th percentile of verification hours open per carrier."""
+    return RP.approx_verify_time_percentiles(_verifications(spark, landing))
+
+
+def top_firms_by_month(spark: SparkSession, landing: str) -> DataFrame:
+    """The five firms with the most uploaded demands each month."""
+    return RP.top_firms_by_month(Landing(spark, landing).uploaded())
+
+
+def unmatched_documents(spark: SparkSession, landing: str) -> DataFrame:
+    """Documents found in only one of the case and metadata tables."""
+    src = Landing(spark, landing)
+    return RP.unmatched_documents(src.cases(), src.metadata())
+
+
+def late_arrivals_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Items landed more than 30 days after their event time, per source and landing month."""
+    src = Landing(spark, landing)
+    return RP.late_arrivals_report(
+        {
+            "documents": src.source("demand_documents"),
+            "metadata": src.source("demand_metadata"),
+            "audit": src.source("document_audit"),
+        }
+    )
+
+
+def archive_state_mismatch(spark: SparkSession, landing: str) -> DataFrame:
+    """Documents whose archive state differs between status history and audit log."""
+    src = Landing(spark, landing)
+    return RP.archive_state_mismatch(src.metadata(), src.audit())
+
+
+def firm_case_managers(spark: SparkSession, landing: str) -> DataFrame:
+    """Case managers seen on each firm's current demands."""
+    return RP.firm_case_managers(Landing(spark, landing).cases())
+
+
+def open_demand_aging(spark: SparkSession, landing: str) -> DataFrame:
+    """Backlog of open uploaded demands per firm and age bucket."""
+    return RP.open_demand_aging(Landing(spark, landing).uploaded())
+
+
+def carrier_receipt_lag(spark: SparkSession, landing: str) -> DataFrame:
+    """Per carrier: count, exact median and maximum hours from upload to receipt."""
+    src = Landing(spark, landing)
+    return RP.carrier_receipt_lag(src.cases(), src.metadata())
+
+
+def verification_status_summary(spark: SparkSession, landing: str) -> DataFrame:
+    """Monthly verification requests by request and coverage status."""
+    return RP.verification_status_summary(_verifications(spark, landing))
+
+
+def predict_claim_days_to_close(spark: SparkSession, landing: str) -> DataFrame:
+    """Predicted days-to-close for open verification requests, from a model trained on closed ones."""
+    return PR.predict_claim_days_to_close(_verifications(spark, landing))
+
+
+# Keyed merges and history ---------------------------------------------------
+
+
+def _merge_and_publish(spark: SparkSession, job: str, spec, updates: DataFrame) -> DataFrame:
+    wh = _warehouse(spark)
+    try:
+        stored = wh.read(spec)
+    except LookupError:
+        stored = spark.createDataFrame([], spec.schema)
+    merged = merge_by_key(stored, updates, list(spec.key))
+    out, _ = LO.publish_dataset(wh, job, spec, merged)
+    return out
+
+
+def merge_document_versions(spark: SparkSession, landing: str) -> DataFrame:
+    """One case row per (documentId, version), merged into the stored table; later corrections win."""
+    updates = HI.latest_document_versions(Landing(spark, landing).source("demand_documents"))
+    return _merge_and_publish(spark, "merge_document_versions", RAW_CASE_VERSIONS, updates)
+
+
+def upsert_metadata_by_document(spark: SparkSession, landing: str) -> DataFrame:
+    """One current metadata row per document, merged into the stored table."""
+    updates = HI.latest_metadata_by_document(Landing(spark, landing).source("demand_metadata"))
+    return _merge_and_publish(spark, "upsert_metadata_by_document", RAW_METADATA_CURRENT, updates)
+
+
+def upsert_verifications(spark: SparkSession, landing: str) -> DataFrame:
+    """Fetched report rows merged into the stored verification table by requestId.
+
+    Merging fetches one after another in fetch order leaves each request's row
+    from its latest fetch, so all fetches are reduced per request in one pass
+    and merged once; stored requests absent from the fetches stay.
+    """
+    return _merge_and_publish(spark, "upsert_verifications", RAW_VERIFICATIONS, _verifications(spark, landing))
+
+
+def cases_firm_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Periods of consecutive versions per document sent by the same firm, stored as a history table."""
+    history = HI.cases_firm_history(Landing(spark, landing).cases())
+    out, _ = LO.publish_dataset(_warehouse(spark), "cases_firm_history", CURATED_FIRM_HISTORY, history)
+    return out

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_text as J
 from tallyhouse.functions import numbers as N
+from tallyhouse.functions import per_context
 from tallyhouse.functions import variant as V
 from tallyhouse.operators.latest import latest_with_ties
 from tallyhouse.schemas import AUDIT
@@ -54,15 +55,15 @@ def audit_columns(v: Column) -> dict[str, Column]:
     }
 
 
+@per_context
+def _audit_select() -> list[Column]:
+    cols = audit_columns(F.col("_v"))
+    return [payload_usable(F.col("_v")).alias("_payload"), *[cols[f.name].cast(f.dataType).alias(f.name) for f in AUDIT.fields]]
+
+
 def classify_audit(audit: DataFrame) -> DataFrame:
     """One row per distinct archive item: digest, payload flag and the audit columns."""
-    events = archive_events(audit)
-    cols = audit_columns(F.col("_v"))
-    return events.select(
-        "_digest",
-        payload_usable(F.col("_v")).alias("_payload"),
-        *[cols[f.name].cast(f.dataType).alias(f.name) for f in AUDIT.fields],
-    ).distinct()
+    return archive_events(audit).select("_digest", *_audit_select()).distinct()
 
 
 def build_audit(audit: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import names as P
+from tallyhouse.functions import per_context
 from tallyhouse.functions import numbers as N
 from tallyhouse.functions import text as X
 from tallyhouse.functions import variant as V
@@ -46,11 +47,12 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-def _containers(parsed: DataFrame) -> DataFrame:
+def _containers(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Stage 1: the top-level values the builder reads, one column each."""
     v = _c("_v")
     return parsed.select(
         "_digest",
+        *keep,
         V.at(v, "$.demandDetails").alias("_details"),
         V.at(v, "$.createdTs").alias("_created"),
         V.at(v, "$.version").alias("_version"),
@@ -66,7 +68,12 @@ def _containers(parsed: DataFrame) -> DataFrame:
 
 def _shapes(df: DataFrame) -> DataFrame:
     """Stage 2: object tests of the containers and the values nested one level down."""
-    out = [F.col(c) for c in df.columns]
+    return df.select(*[F.col(c) for c in df.columns], *_shape_columns())
+
+
+@per_context
+def _shape_columns() -> list[Column]:
+    out = []
     for c in ["_details", "_firm", "_claim", "_carrier", "_matter"]:
         out.append(V.is_object(_c(c)).alias(c + "_obj"))
     out.append(V.at(_c("_details"), "$.demandResponseRelativeDueDate").alias("_due"))
@@ -74,9 +81,10 @@ def _shapes(df: DataFrame) -> DataFrame:
     for c in _CONTAINERS:
         for role in _PEOPLE.values():
             out.append(V.at(_c(c), V.key(role)).alias(f"{c}_{role}"))
-    return df.select(*out)
+    return out
 
 
+@per_context
 def _reason() -> Column:
     """The first broken rule, or NULL when the item is kept (stage 3)."""
 
@@ -115,6 +123,7 @@ def _person(role: str) -> Column:
     return F.coalesce(*found)
 
 
+@per_context
 def _case_columns() -> dict[str, Column]:
     """The 17 raw case columns, from the stage-2 columns (stage 3)."""
     firm_name = _c("_firmName")
@@ -135,23 +144,29 @@ def _case_columns() -> dict[str, Column]:
     return out
 
 
-def classify_parsed(parsed: DataFrame) -> DataFrame:
+def classify_parsed(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Case rows of parsed items (``_digest``, ``_v``): reason (NULL when kept), rejected id, case columns.
 
-    Not de-duplicated; callers drop repeated digests.
+    Columns named in ``keep`` are carried along.  Not de-duplicated; callers
+    drop repeated digests.
     """
-    staged = _shapes(_containers(parsed))
+    keep = keep or []
+    staged = _shapes(_containers(parsed, keep))
+    return staged.select("_digest", *keep, *_final_columns())
+
+
+@per_context
+def _final_columns() -> list[Column]:
     cols = _case_columns()
-    return staged.select(
-        "_digest",
+    return [
         _reason().alias("reason"),
         V.string_or_null(_c("_documentId")).alias("_rejectedId"),
         *[cols[f.name].cast(f.dataType).alias(f.name) for f in CASES.fields],
-    )
+    ]
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    return documents.select(item_digest(_c("item")).alias("_digest"), V.parse(_c("item")).alias("_v"))
+def parse_documents(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return documents.select(item_digest(_c("item")).alias("_digest"), *(keep or []), V.parse(_c("item")).alias("_v"))
 
 
 def classify_documents(documents: DataFrame) -> DataFrame:

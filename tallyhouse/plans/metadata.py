@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import numbers as N
+from tallyhouse.functions import per_context
 from tallyhouse.functions import times as TM
 from tallyhouse.functions import variant as V
 from tallyhouse.schemas import METADATA
@@ -68,12 +69,28 @@ def metadata_columns(v: Column) -> dict[str, Column]:
     }
 
 
+@per_context
+def _classified_columns() -> list[Column]:
+    v = F.col("_v")
+    cols = metadata_columns(v)
+    return [
+        status_entries(v, RECEIVED).alias("_receipts"),
+        status_entries(v, ARCHIVED).alias("_archives"),
+        *[cols[f.name].cast(f.dataType).alias(f.name) for f in METADATA.fields],
+    ]
+
+
+@per_context
+def _reason_column() -> Column:
+    return reject_reason(F.col("_v")).alias("reason")
+
+
 def parsed_metadata(metadata: DataFrame, keep_item: bool = False) -> DataFrame:
     """Distinct metadata items parsed: digest, variant, reject reason (and the text when asked)."""
     extra = [F.col("item")] if keep_item else []
     return metadata.select(
         item_digest(F.col("item")).alias("_digest"), *extra, V.parse(F.col("item")).alias("_v")
-    ).select("_digest", *(["item"] if keep_item else []), "_v", reject_reason(F.col("_v")).alias("reason"))
+    ).select("_digest", *(["item"] if keep_item else []), "_v", _reason_column())
 
 
 def status_entries(v: Column, status: str) -> Column:
@@ -85,14 +102,7 @@ def status_entries(v: Column, status: str) -> Column:
 def classify_metadata(metadata: DataFrame) -> DataFrame:
     """One row per distinct item text: digest, reject reason, status-entry counts and the metadata columns."""
     parsed = parsed_metadata(metadata)
-    cols = metadata_columns(F.col("_v"))
-    return parsed.select(
-        "_digest",
-        "reason",
-        status_entries(F.col("_v"), RECEIVED).alias("_receipts"),
-        status_entries(F.col("_v"), ARCHIVED).alias("_archives"),
-        *[cols[f.name].cast(f.dataType).alias(f.name) for f in METADATA.fields],
-    ).distinct()
+    return parsed.select("_digest", "reason", *_classified_columns()).distinct()
 
 
 def build_metadata(metadata: DataFrame) -> DataFrame:

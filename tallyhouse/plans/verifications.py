@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions import json_text as J
 from tallyhouse.functions import numbers as N
+from tallyhouse.functions import per_context
 from tallyhouse.functions import text as X
 from tallyhouse.functions import times as TM
 from tallyhouse.functions import variant as V
@@ -188,10 +189,17 @@ def cleaned_columns() -> list[str]:
     ]
 
 
+@per_context
+def _typed_columns(ids: tuple[tuple[str, str], ...], target_json: str) -> list[Column]:
+    fmap = FieldMap(dict(ids))
+    target = T.StructType.fromJson(__import__("json").loads(target_json))
+    return [clean_value(f.name, f.dataType, fmap.id_of(f.name)).alias(f.name) for f in target.fields]
+
+
 def typed_verifications(records: DataFrame, fmap: FieldMap, target: T.StructType = VERIFICATIONS) -> DataFrame:
     """The target table's columns, cleaned and typed, from one record per row."""
     parsed = records.select("record", V.parse(F.col("record")).alias("_rec"))
-    return parsed.select(*[clean_value(f.name, f.dataType, fmap.id_of(f.name)).alias(f.name) for f in target.fields])
+    return parsed.select(*_typed_columns(tuple(sorted(fmap.ids.items())), target.json()))
 
 
 def build_verifications(report_rows: DataFrame, fields: DataFrame) -> DataFrame:

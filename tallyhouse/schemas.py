@@ -217,3 +217,19 @@ CURATED_ARCHIVED = TableSpec(
 )
 CURATED_VERIFICATIONS = TableSpec("curated", "verifications", VERIFICATIONS, key=("requestId",))
 ANALYTICS_SUMMARY = TableSpec("analytics", "demands_summary", DEMANDS_SUMMARY, key=("month", "sendingFirm"))
+RAW_CASE_VERSIONS = TableSpec("raw", "case_versions", CASES, key=("documentId", "version"))
+RAW_METADATA_CURRENT = TableSpec("raw", "metadata_current", METADATA, key=("documentId",))
+CURATED_FIRM_HISTORY = TableSpec(
+    "curated",
+    "cases_firm_history",
+    T.StructType(
+        [
+            T.StructField("documentId", _S),
+            T.StructField("sendingFirm", _S),
+            T.StructField("fromVersion", T.IntegerType()),
+            T.StructField("toVersion", T.IntegerType()),
+            T.StructField("isCurrent", T.BooleanType()),
+        ]
+    ),
+    key=("documentId", "fromVersion"),
+)
