@@ -14,6 +14,11 @@ from tallyhouse.sources.landed import item_digest
 
 def build_templates(templates: DataFrame) -> DataFrame:
     """One row per distinct template item, incomplete ones included; the config is stored as JSON text."""
+    return build_templates_with_digest(templates).drop("_digest")
+
+
+def build_templates_with_digest(templates: DataFrame) -> DataFrame:
+    """The raw template rows with the digest of their item text."""
     v = F.col("_v")
     config = V.at(v, "$.defaultDemandConfig")
     parsed = templates.select(item_digest(F.col("item")).alias("_digest"), V.parse(F.col("item")).alias("_v"))
@@ -28,7 +33,6 @@ def build_templates(templates: DataFrame) -> DataFrame:
     return (
         parsed.select("_digest", *[cols[f.name].cast(f.dataType).alias(f.name) for f in TEMPLATES.fields])
         .distinct()
-        .drop("_digest")
     )
 
 
