@@ -47,8 +47,24 @@ def _prepare(df: DataFrame) -> DataFrame:
     return out
 
 
-def train(closed: DataFrame, reg: float = 0.1) -> DaysToCloseModel:
-    """Fit the model on requests with a known days-to-close."""
+# Regularisation strengths tried; the one with the lowest validation error is kept.
+REGULARISATION = [0.01, 0.1, 1.0, 10.0, 100.0]
+
+
+def train(closed: DataFrame, reg: float | None = None, seed: int = 17) -> DaysToCloseModel:
+    """Fit the model on requests with a known days-to-close.
+
+    Without ``reg``, the regularisation strength is chosen by mean absolute
+    error on a held-out fifth of the training rows, then the model is refit
+    on all of them.
+    """
+    if reg is None:
+        fit_part, check_part = closed.where(F.col(TARGET).isNotNull()).randomSplit([0.8, 0.2], seed=seed)
+        errors = {}
+        for r in REGULARISATION:
+            scored = train(fit_part, r).predict(check_part)
+            errors[r] = scored.agg(F.avg(F.abs(F.col("prediction") - F.col(TARGET)))).collect()[0][0] or 0.0
+        reg = min(errors, key=errors.get)
     data = _prepare(closed.where(F.col(TARGET).isNotNull()))
     indexers = []
     for c in CATEGORICAL:
