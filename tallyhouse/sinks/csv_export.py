@@ -8,7 +8,13 @@ from pyspark.sql import types as T
 
 # How instants are written: UTC, second precision, with a 'Z' suffix.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "encoding": "UTF-8"}
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8"}
+# Writing: '' is written as a quoted empty field, NULL as an unquoted one.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+# Reading: Spark maps both kinds of empty field to its null text, so quoted
+# empty fields are read as a marker first and turned into '' afterwards.
+_EMPTY_MARK = "\u0001"
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -28,10 +34,11 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header-bearing CSV folder: NULL as an empty unquoted field, '' as "" ."""
-    as_text(df).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    as_text(df).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported folder back, every column as text, empty unquoted fields as NULL."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).options(multiLine="true", **_CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
