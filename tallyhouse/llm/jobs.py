@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import mixing, packing, pseudonyms, repetition
+from tallyhouse.llm import extraction, licenses, mixing, near_copies, packing, pseudonyms, ranking, repetition, training_order
 from tallyhouse.llm.tokens import read_vocabulary
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -56,3 +56,42 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how often to use it so that clean, junk and toxic text get their shares of the tokens."""
     return mixing.mix(_table(spark, folder, "documents"), labelled_domains(_table(spark, folder, "labels")), DOMAIN_SHARES)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its number of shingles and the smallest document that links of near-equal text lead to."""
+    return near_copies.linked_groups(_table(spark, folder, "documents"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its licence phrases and the labels of phrases and notices found in it."""
+    found = licenses.license_spans(_table(spark, folder, "documents"))
+    starts = F.transform("phrases", lambda x: x["start"])
+    base = F.transform("phrases", lambda x: x["label"])
+    joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    score = F.greatest(F.when(F.size("phrases") > 0, 1.0).otherwise(0.0), F.coalesce(F.array_max(F.transform("spans", lambda x: x["covered"])), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(base).alias("base_labels"), joined(F.concat(base, F.transform("spans", lambda x: x["label"]))).alias("labels"), score.alias("score"), "spans",
+    )
+
+
+def training_order_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences in a random order for training."""
+    return training_order.in_training_order(_table(spark, folder, "documents"), corpus_vocabulary(spark), key=1)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from labels of two thirds of the ids; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").cast("int").alias("label"))
+    scored = ranking.ranked(docs, ranking.learn_ranker(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    texts = extraction.with_main_text(pages, extraction.learn_costs(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -2,58 +2,65 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import checkpointed
+from tallyhouse.llm.storage import checkpointed, small_frame
 
 LABELLED_DOCUMENTS = 20_000
 """At most so many labelled documents are used to learn the domains."""
-FEATURES = 4_096
+FEATURES = 512
 """At most so many words and style marks are used to tell domains apart."""
+MIN_SURPRISE = 8.0
+"""A feature counts if its documents in some domain are so many standard deviations from chance."""
+MIN_PURITY = 0.6
+"""And if so large a part of its documents is in that domain; weaker ones, of which long texts have many, would add up."""
+ALWAYS = "#any"
 MAX_STEPS = 500
 
-_SYMBOLS = "#*$%&|<>!"
-
 
 def document_features(text: Column) -> Column:
     """The distinct letter-only words of a text in lower case, and marks of its style: an array that is never empty."""
     text = F.coalesce(text, F.lit(""))
     size = F.length(text) + 1
     share = lambda part: F.least(F.lit(9), F.floor(20 * part / size)).cast("string")
-    symbols = F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    symbols, capitals = F.regexp_count(text, F.lit("[#*$%&|<>!]")), F.regexp_count(text, F.lit("[A-Z]"))
     words = F.split(F.lower(text), r"[^\p{L}]+")
     distinct = F.array_distinct(words)
     variety = F.floor(F.lit(10) * F.size(distinct) / F.size(words)).cast("string")
     length = F.floor(F.log2(F.size(words))).cast("string")
-    marks = F.array(F.lit("#any"), F.concat(F.lit("#symbols"), share(symbols)), F.concat(F.lit("#capitals"), share(capitals)), F.concat(F.lit("#variety"), variety, F.lit("of"), length))
+    marks = F.array(F.lit(ALWAYS), F.concat(F.lit("#symbols"), share(symbols)), F.concat(F.lit("#capitals"), share(capitals)), F.concat(F.lit("#variety"), variety, F.lit("of"), length))
     return F.concat(distinct, marks)
 
 
 def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
     """Learn from labelled documents (doc_id, domain) how much each feature speaks for each domain.
 
-    Returns feature and evidence, an array in the order of domains: log-probabilities
-    for a naive Bayes score. The feature ``#any`` of every document holds the
-    domains' prior. At most LABELLED_DOCUMENTS documents, chosen by a hash of
+    Returns feature and evidence, an array in the order of domains, for a naive
+    Bayes score: log-odds of documents with the feature. The evidence of ALWAYS,
+    which every document has, is that of a document without any other feature. At most LABELLED_DOCUMENTS documents, chosen by a hash of
     their ids, and FEATURES features are used. Labels that are null or of no
-    given domain are not used.
+    given domain are not used, and copies of a text count once.
     """
     chosen = labelled.filter(F.col("domain").isin(domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS)
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    seen = known.select("domain", F.explode(document_features(F.col("text"))).alias("feature"))
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
+    seen = known.select("domain", document_features(F.col("text")).alias("features")).select("domain", F.explode_outer("features").alias("feature"))
     counts = seen.groupBy("feature").agg(*(F.count_if(F.col("domain") == d).alias(f"_{i}") for i, d in enumerate(domains)))
     total = {d: n for d, n in known.groupBy("domain").count().collect()}
     everything = max(1, sum(total.values()))
-    rates = [(F.col(f"_{i}") + 0.5) / (total.get(d, 0) + 1.0) for i, d in enumerate(domains)]
     common = sum(F.col(f"_{i}") for i in range(len(domains)))
-    mean = (common + 0.5) / (everything + 1.0)
-    evidence = F.when(F.col("feature") == "#any", F.array(*(F.lit((total.get(d, 0) + 0.5) / everything) for d in domains))).otherwise(F.array(*(r / mean for r in rates)))
-    strength = F.greatest(*(F.abs(F.log(r / mean)) for r in rates)) * F.sqrt(common)
-    ranked = counts.filter((common >= 8) | (F.col("feature") == "#any")).select("feature", F.transform(evidence, lambda x: F.log(x)).alias("evidence"), strength.alias("_strength"))
-    return ranked.orderBy(F.col("feature") != "#any", F.desc("_strength"), "feature").limit(FEATURES).drop("_strength")
+    chance = [common * total.get(d, 0) / everything for d in domains]
+    beyond = [F.abs(F.col(f"_{i}") - x) / F.sqrt(x + 1) for i, x in enumerate(chance)]
+    surprise = F.greatest(*(F.when(F.col(f"_{i}") >= MIN_PURITY * common, x).otherwise(0.0) for i, x in enumerate(beyond)))
+    chosen = counts.filter(F.col("feature") != ALWAYS).withColumn("_surprise", surprise).filter(F.col("_surprise") >= MIN_SURPRISE)
+    told = chosen.orderBy(F.desc("_surprise"), "feature").limit(FEATURES).drop("_surprise").collect()
+    rate = {word: [(n + 0.5) / (total.get(d, 0) + 1) for n, d in zip(found, domains)] for word, *found in told}
+    without = [log((total.get(d, 0) + 0.5) / everything) + sum(log(1 - r[i]) for r in rate.values()) for i, d in enumerate(domains)]
+    rows = [{"feature": word, "evidence": [log(x / (1 - x)) for x in r]} for word, r in rate.items()]
+    return small_frame(docs.sparkSession, [*rows, {"feature": ALWAYS, "evidence": without}], "feature string, evidence array<double>")
 
 
 def domain_shares(docs: DataFrame, evidence: DataFrame, domains: list[str]) -> DataFrame:
@@ -63,7 +70,8 @@ def domain_shares(docs: DataFrame, evidence: DataFrame, domains: list[str]) -> D
     Rows with equal doc_id must be equal. Every text is read whole, and only one row for each document is shuffled.
     """
     words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")).cast("long")
-    features = docs.select("doc_id", words.alias("n_tokens"), F.explode(document_features(F.col("text"))).alias("feature"))
+    whole = docs.select("doc_id", words.alias("n_tokens"), document_features(F.col("text")).alias("features"))
+    features = whole.select("doc_id", "n_tokens", F.explode_outer("features").alias("feature"))
     scored = features.join(F.broadcast(evidence), "feature")
     sums = scored.groupBy("doc_id").agg(F.max("n_tokens").alias("n_tokens"), *(F.sum(F.col("evidence")[i]).alias(f"_{i}") for i in range(len(domains))))
     scores = [F.col(f"_{i}") for i in range(len(domains))]
@@ -98,7 +106,7 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], tolerance: float = 5
         slope = [(x - y) / most if most else 0.0 for x, y, most in zip(now, goal, have)]
         rates = [min(1.0, max(0.0, r - sum(s * p for s, p in zip(slope, x)))) for r, (x, _) in zip(rates, cells)]
         now = expected()
-    fitted = shares.sparkSession.createDataFrame([(list(x), r) for r, (x, _) in zip(rates, cells)], "shares array<double>, rate double")
+    fitted = small_frame(shares.sparkSession, [{"shares": x, "rate": r} for r, (x, _) in zip(rates, cells)], "shares array<double>, rate double")
     return shares.join(F.broadcast(fitted), "shares").select(*shares.columns, "rate")
 
 

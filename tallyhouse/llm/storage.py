@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -19,6 +22,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A frame of a few rows that the driver holds, as one literal."""
+    content = F.from_json(F.lit(json.dumps(rows)), T.ArrayType(T.StructType.fromDDL(schema)))
+    return spark.range(1).select(F.inline(content))
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -39,7 +48,7 @@ def with_position(frame: DataFrame, *order: str, name: str = "position") -> Data
     )
     before, starts = 0, []
     for part, rows in sorted(placed.groupBy("_part").count().collect()):
-        starts.append((part, before))
+        starts.append({"_part": part, "_before": before})
         before += rows
-    offsets = F.broadcast(spark.createDataFrame(starts, "_part long, _before long"))
+    offsets = F.broadcast(small_frame(spark, starts, "_part long, _before long"))
     return placed.join(offsets, "_part").select(*(placed[c] for c in frame.columns), (F.col("_before") + F.col("_row")).alias(name))
