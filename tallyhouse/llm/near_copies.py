@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.storage import checkpointed
@@ -26,8 +26,9 @@ FREQUENT_SHINGLES = 1 << 20
 """At most so many shingles count as frequent: those in more than one of so many occurrences."""
 MIN_FREQUENT = 32
 """A shingle in fewer documents never counts as frequent."""
-PROFILE_BITS = 1024
+PROFILE_BITS = 256
 STAR_ROUNDS = 2
+FILTER_BITS = 1 << 23
 
 _COUNT_AT = 1 << 22
 
@@ -70,28 +71,26 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.dtypes[0][1]
-    described = checkpointed(texts.mapInArrow(_describe, f"id {id_type}, n int, node long, profile binary"))
-    nodes = described.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("profile").alias("profile"))
-    frequent = _frequent_shingles(texts, described)
-    index = texts.select("text").mapInArrow(_indexer(frequent), "signature long, node long").repartition("signature").distinct()
-    by_signature = index.groupBy("signature").agg(F.count("*").alias("members"), F.sum(F.xxhash64("node").bitwiseAND((1 << 40) - 1)).alias("bucket"))
-    shared = by_signature.filter("members > 1").select("signature", F.xxhash64("bucket", "members").alias("bucket"))
-    buckets = checkpointed(index.join(shared.hint("shuffle_hash"), "signature").select("bucket", "node").distinct().join(nodes, "node"))
-    near = _meetings(buckets, buckets, F.col("a.node") != F.col("b.node"), "left_semi")
-    buckets = checkpointed(near.select("bucket", "node", "id", "n", "profile"))
-    sets = checkpointed(_sets(texts, buckets.select("id").distinct(), id_type))
+    read = checkpointed(texts.mapInArrow(_describe, f"id {id_type}, n int, node long, profile binary, outline binary, shingle long, times long"))
+    described = read.filter("times is null").select("id", "n", "node", "profile", "outline")
+    nodes = described.filter("n > 0").groupBy("node").agg(*(F.first(x).alias(x) for x in ("n", "profile", "outline")))
+    index = texts.select("text").mapInArrow(_indexer(_frequent_shingles(read)), "signature long, node long").repartition("signature").distinct()
+    signature = Window.partitionBy("signature")
+    met = index.withColumn("members", F.count("*").over(signature)).withColumn("bucket", F.sum(F.xxhash64("node").bitwiseAND((1 << 40) - 1)).over(signature))
+    buckets = checkpointed(met.filter("members > 1").select(F.xxhash64("bucket", "members").alias("bucket"), "node").distinct())
 
     groups = checkpointed(buckets.select("node", F.col("node").alias("group")).distinct())
     links = None
     for star in range(STAR_ROUNDS + 1):
-        members = buckets.join(groups, "node")
+        members = buckets.join(groups.join(nodes.drop("outline"), "node"), "node")
         if star < STAR_ROUNDS:
-            sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("id", F.lit(star))).alias("id"))
-            pivots = sizes.groupBy("bucket").agg(F.max_by("id", F.struct("size", "group")).alias("id"))
-            candidates = _meetings(members.join(pivots, ["bucket", "id"]), members, F.col("a.group") != F.col("b.group"))
+            sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node", F.lit(star))).alias("node"))
+            pivots = sizes.groupBy("bucket").agg(F.max_by("node", F.struct("size", "group")).alias("node"))
+            candidates = _meetings(members.join(pivots, ["bucket", "node"]), members, F.col("a.group") != F.col("b.group"))
         else:
             candidates = _meetings(members, members, F.col("a.group") < F.col("b.group"))
-        found = _verified(candidates.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct(), sets)
+        pairs = candidates.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+        found = _verified(checkpointed(_alike(pairs, nodes)), texts)
         links = checkpointed(found if links is None else links.unionByName(found))
         groups = _groups(groups.select("node"), links)
 
@@ -101,39 +100,49 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return result.withColumnRenamed("id", id_column)
 
 
+def _parities(shingles: np.ndarray, bits: int) -> bytes:
+    """For each of some bits, whether the shingles that fall on it are odd in number."""
+    return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, sets in shingle_sets(batches):
-        profiles = [np.packbits((np.bincount((s & np.uint64(PROFILE_BITS - 1)).astype(np.int64), minlength=PROFILE_BITS) & 1).astype(bool)).tobytes() for s in sets]
-        columns = [rows.column(0), pa.array([len(s) for s in sets], pa.int32()), pa.array([set_key(s) for s in sets], pa.int64()), pa.array(profiles, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "profile"])
+    """One row for each text with its set's size, name and parities, and rows with how often the task saw a shingle."""
+    names = ["id", "n", "node", "profile", "outline", "shingle", "times"]
+    held: list[np.ndarray] = []
+    waiting, kind = 0, pa.null()
 
+    def repeated() -> pa.RecordBatch:
+        ordered = np.sort(np.concatenate(held))
+        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+        times = np.diff(np.append(starts, len(ordered)))
+        often = times > 1
+        empty = [pa.nulls(int(often.sum()), x) for x in (kind, pa.int32(), pa.int64(), pa.binary(), pa.binary())]
+        return pa.RecordBatch.from_arrays([*empty, pa.array(ordered[starts][often].view(np.int64)), pa.array(times[often])], names)
 
-def _frequent_shingles(texts: DataFrame, described: DataFrame) -> np.ndarray:
+    for rows, sets in shingle_sets(batches):
+        kind = rows.schema.field(0).type
+        outlines = [_parities(s, 1 << max(6, len(s).bit_length())) for s in sets]
+        columns = [pa.array([len(s) for s in sets], pa.int32()), pa.array([set_key(s) for s in sets], pa.int64())]
+        columns += [pa.array([_parities(s, PROFILE_BITS) for s in sets], pa.binary()), pa.array(outlines, pa.binary())]
+        yield pa.RecordBatch.from_arrays([rows.column(0), *columns, pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.int64())], names)
+        held += sets
+        waiting += sum(map(len, sets))
+        if waiting > _COUNT_AT:
+            yield repeated()
+            held, waiting = [], 0
+    if held:
+        yield repeated()
+
+
+def _frequent_shingles(read: DataFrame) -> np.ndarray:
     """Shingles in many documents, sorted; FREQUENT_SHINGLES at most.
 
     Tasks count first and leave out what they saw once, so a shingle can be taken
     for rarer than it is. That costs time at most: any division into rare and
     frequent gives the same links.
     """
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for _, sets in shingle_sets(batches):
-            held += sets
-            if sum(map(len, held[-len(sets) :])) and sum(map(len, held)) > _COUNT_AT:
-                yield repeated(held)
-                held = []
-        if held:
-            yield repeated(held)
-
-    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-        ordered = np.sort(np.concatenate(held))
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
-        times = np.diff(np.append(starts, len(ordered)))
-        return pa.RecordBatch.from_arrays([pa.array(ordered[starts][times > 1].view(np.int64)), pa.array(times[times > 1])], ["shingle", "times"])
-
-    total = described.agg(F.sum("n")).first()[0] or 0
-    seen = texts.select("text").mapInArrow(counts, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
+    total = read.agg(F.sum("n")).first()[0] or 0
+    seen = read.filter("times is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
     found = seen.filter(F.col("times") > max(MIN_FREQUENT, total // FREQUENT_SHINGLES)).select("shingle").toArrow()
     return np.sort(found.column(0).to_numpy().view(np.uint64))
 
@@ -207,16 +216,43 @@ def _meetings(left: DataFrame, right: DataFrame, condition: Column, how: str = "
     return left.alias("a").join(right.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & condition & sizes, how)
 
 
-def _sets(texts: DataFrame, ids: DataFrame, id_type: str) -> DataFrame:
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in shingle_sets(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in found], pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["node", "shingles"])
+def _alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs whose outlines, parities over as many bits as a set has shingles or more, differ little enough for a link."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = batch.column(2).to_numpy()
+            close = [_differing_bits(x, y) <= n for x, y, n in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), most, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
+    most = F.floor((100 - PERCENT) * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", most.alias("most"), "outline_a", "outline_b").mapInArrow(compare, "a long, b long")
 
-    return texts.join(ids, "id", "left_semi").select("text").mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"])
 
+def _differing_bits(one: bytes, other: bytes) -> int:
+    x, y = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs whose sets really link. Texts are read again, and only sets that a filter of fixed size lets through are sent on."""
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).select(F.col("node").bitwiseAND(FILTER_BITS - 1).alias("bit"))
+    words = ends.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
+    wanted = np.zeros(FILTER_BITS // 64, np.int64)
+    wanted[words.column(0).to_numpy()] = words.column(1).to_numpy()
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in shingle_sets(batches):
+            keys = np.array([set_key(s) for s in found], np.int64)
+            bit = keys & (FILTER_BITS - 1)
+            at = np.flatnonzero((wanted[bit >> 6] >> (bit & 63)) & 1)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array([found[i].view(np.int64) for i in at], pa.list_(pa.int64()))], ["node", "shingles"])
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    first, second = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    known = checkpointed(texts.select("text").mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+    first, second = known.select(F.col("node").alias("a"), F.col("shingles").alias("x")), known.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(first, "a").join(second, "b").select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
     return both.filter((100 + PERCENT) * F.col("common") >= PERCENT * F.col("sizes")).select("a", "b")
 
