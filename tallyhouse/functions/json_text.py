@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON string literal, a run of other characters, or a separator.
-_TOKENS = r'"(?:[^"\\]|\\.)*"|[^",:]+|[,:]'
+# The repeat gives nothing back, so long strings need no deep recursion.
+_TOKENS = r'"(?:[^"\\]|\\.)*+"|[^",:]+|[,:]'
 
 
 def spaced(compact_json: Column) -> Column:

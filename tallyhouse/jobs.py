@@ -9,6 +9,8 @@ purpose is to store a table write it to the warehouse (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -306,7 +308,7 @@ def refresh_diff(spark: SparkSession, landing: str, cutover: str = DIFF_CUTOVER)
     """Documents inserted, deleted or changed between the uploaded dataset as of ``cutover`` and now.
 
     The earlier snapshot is computed from the source rows landed before the
-    cut-over; the stored dataset is then updated with only the changed keys.
+    cut-over and stored without being published; the stored dataset is then updated with only the changed keys.
     """
     spark = use_utc(spark)
     sources = LO.DemandSources.read(spark, landing)
@@ -316,7 +318,9 @@ def refresh_diff(spark: SparkSession, landing: str, cutover: str = DIFF_CUTOVER)
         return DS.demands_uploaded(CA.build_cases(s.documents), ME.build_metadata(s.metadata), TE.build_templates(s.templates))
 
     wh = _warehouse(spark)
-    old_stored, _ = LO.publish_dataset(wh, "demands_uploaded", CURATED_UPLOADED, uploaded(before))
+    earlier = new_run_id()
+    wh.write(CURATED_UPLOADED, uploaded(before), earlier)
+    old_stored = wh.stored(CURATED_UPLOADED, earlier)
     new = uploaded(sources)
     diff = LO.refresh_diff(old_stored, new)
     LO.publish_dataset(wh, "demands_uploaded", CURATED_UPLOADED, LO.apply_diff(old_stored, new, diff, list(CURATED_UPLOADED.key)))
@@ -467,8 +471,10 @@ def predict_claim_days_to_close(spark: SparkSession, landing: str) -> DataFrame:
 # Keyed merges and history ---------------------------------------------------
 
 
-def _merge_and_publish(spark: SparkSession, job: str, spec, updates: DataFrame) -> DataFrame:
-    wh = _warehouse(spark)
+def _merge_and_publish(spark: SparkSession, landing: str, job: str, spec, updates: DataFrame) -> DataFrame:
+    """Merge updates into the table kept for this landing folder; each landing has tables of its own."""
+    root = _warehouse(spark).root
+    wh = Warehouse(spark, f"{root}/landings/{hashlib.sha256(landing.rstrip('/').encode()).hexdigest()[:16]}")
     try:
         stored = wh.read(spec)
     except LookupError:
@@ -481,13 +487,13 @@ def _merge_and_publish(spark: SparkSession, job: str, spec, updates: DataFrame)
 def merge_document_versions(spark: SparkSession, landing: str) -> DataFrame:
     """One case row per (documentId, version), merged into the stored table; later corrections win."""
     updates = HI.latest_document_versions(Landing(spark, landing).source("demand_documents"))
-    return _merge_and_publish(spark, "merge_document_versions", RAW_CASE_VERSIONS, updates)
+    return _merge_and_publish(spark, landing, "merge_document_versions", RAW_CASE_VERSIONS, updates)
 
 
 def upsert_metadata_by_document(spark: SparkSession, landing: str) -> DataFrame:
     """One current metadata row per document, merged into the stored table."""
     updates = HI.latest_metadata_by_document(Landing(spark, landing).source("demand_metadata"))
-    return _merge_and_publish(spark, "upsert_metadata_by_document", RAW_METADATA_CURRENT, updates)
+    return _merge_and_publish(spark, landing, "upsert_metadata_by_document", RAW_METADATA_CURRENT, updates)
 
 
 def upsert_verifications(spark: SparkSession, landing: str) -> DataFrame:
@@ -497,7 +503,7 @@ def upsert_verifications(spark: SparkSession, landing: str) -> DataFrame:
     from its latest fetch, so all fetches are reduced per request in one pass
     and merged once; stored requests absent from the fetches stay.
     """
-    return _merge_and_publish(spark, "upsert_verifications", RAW_VERIFICATIONS, _verifications(spark, landing))
+    return _merge_and_publish(spark, landing, "upsert_verifications", RAW_VERIFICATIONS, _verifications(spark, landing))
 
 
 def cases_firm_history(spark: SparkSession, landing: str) -> DataFrame:

@@ -63,7 +63,7 @@ def _audit_select() -> list[Column]:
 
 def classify_audit(audit: DataFrame) -> DataFrame:
     """One row per distinct archive item: digest, payload flag and the audit columns."""
-    return archive_events(audit).select("_digest", *_audit_select()).distinct()
+    return archive_events(audit).select("_digest", *_audit_select()).dropDuplicates(["_digest"])
 
 
 def build_audit(audit: DataFrame) -> DataFrame:

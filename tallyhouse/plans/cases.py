@@ -171,7 +171,7 @@ def parse_documents(documents: DataFrame, keep: list[str] | None = None) -> Data
 
 def classify_documents(documents: DataFrame) -> DataFrame:
     """One row per distinct item text: digest, reject reason (NULL when kept), and the case columns."""
-    return classify_parsed(parse_documents(documents)).distinct()
+    return classify_parsed(parse_documents(documents)).dropDuplicates(["_digest"])
 
 
 def build_cases(documents: DataFrame) -> DataFrame:

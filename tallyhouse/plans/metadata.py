@@ -102,7 +102,7 @@ def status_entries(v: Column, status: str) -> Column:
 def classify_metadata(metadata: DataFrame) -> DataFrame:
     """One row per distinct item text: digest, reject reason, status-entry counts and the metadata columns."""
     parsed = parsed_metadata(metadata)
-    return parsed.select("_digest", "reason", *_classified_columns()).distinct()
+    return parsed.select("_digest", "reason", *_classified_columns()).dropDuplicates(["_digest"])
 
 
 def build_metadata(metadata: DataFrame) -> DataFrame:

@@ -23,8 +23,6 @@ from tallyhouse.functions import variant as V
 from tallyhouse.operators.latest import latest_by
 from tallyhouse.schemas import MONEY_COLUMNS, USER_COLUMNS, VERIFICATIONS
 
-# Largest field catalog that is collected to plan the projection.
-MAX_CATALOG_FIELDS = 10_000
 REQUEST_ID = "requestId"
 
 
@@ -101,15 +99,15 @@ def field_map(fields: DataFrame, report_rows: DataFrame, target: T.StructType =
     Raises ``ReportSchemaError`` on an unknown id, a name collision, a name the
     table lacks, or a table column the report does not carry.
     """
-    findings = report_column_findings(fields, report_rows, target).limit(100).collect()
-    if findings:
-        listed = ", ".join(f"{r.problem}:{r.name}" for r in findings)
-        raise ReportSchemaError(f"report does not fit the verification table: {listed}")
+    findings = report_column_findings(fields, report_rows, target)
+    problems = findings.groupBy("problem").count().orderBy("problem").collect()
+    if problems:
+        examples = ", ".join(f"{r.problem}:{r.name}" for r in findings.orderBy("problem", "name").limit(len(target)).collect())
+        total = ", ".join(f"{r['count']} {r.problem}" for r in problems)
+        raise ReportSchemaError(f"report does not fit the verification table ({total}; check_report_columns lists all): {examples}")
     keys = record_keys(report_rows)
     named = field_names(fields).select(F.col("id").cast("string").alias("key"), "columnName")
-    rows = keys.join(named, "key").limit(MAX_CATALOG_FIELDS + 1).collect()
-    if len(rows) > MAX_CATALOG_FIELDS:
-        raise ReportSchemaError(f"report carries more than {MAX_CATALOG_FIELDS} fields")
+    rows = keys.join(named.where(F.col("columnName").isin(target.fieldNames())), "key").collect()
     return FieldMap({r.columnName: r.key for r in rows})
 
 
@@ -233,9 +231,9 @@ def cleaning_null_counts(report_rows: DataFrame, fields: DataFrame) -> DataFrame
 def report_repeats(report_rows: DataFrame, fields: DataFrame) -> DataFrame:
     """Requests found in two or more report rows: rows, distinct parsed records and distinct pages."""
     named = field_names(fields).where(F.col("columnName") == REQUEST_ID).select(F.col("id").cast("string").alias("k"))
-    ids = [r.k for r in named.limit(MAX_CATALOG_FIELDS + 1).collect()]
+    ids = [r.k for r in named.limit(2).collect()]
     if len(ids) != 1:
-        raise ReportSchemaError(f"expected one catalog field named {REQUEST_ID}, found {len(ids)}")
+        raise ReportSchemaError(f"expected one catalog field named {REQUEST_ID}, found {"none" if not ids else "several"}")
     keyed = report_rows.select(
         request_id(ids[0]).alias("requestId"),
         "pageNo",

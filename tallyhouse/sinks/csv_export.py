@@ -10,7 +10,12 @@ from pyspark.sql import types as T
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8"}
 # Writing: '' is written as a quoted empty field, NULL as an unquoted one.
-_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+_WRITE_OPTIONS = {
+    **_CSV_OPTIONS,
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # Reading: Spark maps both kinds of empty field to its null text, so quoted
 # empty fields are read as a marker first and turned into '' afterwards.
 _EMPTY_MARK = "\u0001"

@@ -2,13 +2,13 @@
 
 Every run writes its tables to fresh folders ``<root>/<layer>/<name>/run=<id>``
 and never touches earlier runs.  After the run's checks pass, one row per
-table is appended to the publish log ``<root>/_published`` in a single
-one-file write; readers resolve each table to the newest logged run.  A set of
+table is added to the publish log ``<root>/_published`` in a single
+one-file write to a new folder; readers resolve each table to the newest logged run.  A set of
 tables therefore becomes visible together or not at all, a failed or
 interrupted run leaves the previous tables readable, and a rerun simply
 writes a new run.  A run log ``<root>/_runs`` records when runs start and how
-they end, so an unfinished run can be detected.  One writer at a time is
-assumed.
+they end, so an unfinished run can be detected.  Jobs may publish at the same
+time: the table published last is the current one.
 """
 
 from __future__ import annotations
@@ -64,12 +64,15 @@ class Warehouse:
 
     # logs -------------------------------------------------------------------
     def _append(self, folder: str, rows: list[tuple], schema: str) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(f"{self.root}/{folder}")
+        """Write a log entry to a folder of its own, so that jobs that log at once don't disturb each other."""
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.json(f"{self.root}/{folder}/{new_run_id()}")
 
     def _read_log(self, folder: str, schema: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(schema).json(f"{self.root}/{folder}")
-        except AnalysisException:
+            return self.spark.read.schema(schema).json(f"{self.root}/{folder}/*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def log_run(self, run_id: str, job: str, status: str) -> None:
@@ -94,7 +97,7 @@ class Warehouse:
         log = self._read_log("_published", _PUBLISHED_SCHEMA)
         if log is None:
             return None
-        rows = log.where(F.col("tableName") == spec.qualified).orderBy(F.col("runId").desc()).limit(1).collect()
+        rows = log.where(F.col("tableName") == spec.qualified).orderBy(F.col("publishedAt").desc(), F.col("runId").desc()).limit(1).collect()
         return (rows[0].path, rows[0].rows) if rows else None
 
     def read(self, spec: TableSpec) -> DataFrame:

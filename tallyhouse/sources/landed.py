@@ -18,22 +18,14 @@ def source_path(landing: str, name: str) -> str:
     return f"{landing.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """Read one landed source with its declared schema."""
-    return spread(spark.read.schema(LANDED[name]).parquet(source_path(landing, name)))
+def read_source(spark: SparkSession, landing: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read one landed source with its declared schema.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a source that lands as fewer splits than the session has cores.
-
-    Parsing JSON items costs far more than reading them, so a small landing of
-    one or two large files is redistributed round-robin before the parse.  A
-    large landing already has more splits than cores and is left as it is.
+    ``partitions`` redistributes the rows before they are parsed, for a landing
+    of a few large files on many cores; by default the file splits are kept.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    rows = spark.read.schema(LANDED[name]).parquet(source_path(landing, name))
+    return rows if partitions is None else rows.repartition(partitions)
 
 
 def read_items(spark: SparkSession, landing: str, name: str, contains: str | None = None) -> DataFrame:

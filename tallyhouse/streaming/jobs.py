@@ -58,12 +58,11 @@ def ingest_documents(spark: SparkSession, landing: str) -> StreamTables:
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = CA.parse_documents(batch, ["landedAt"])
         classified = CA.classify_parsed(parsed, ["landedAt"])
-        seen = tables.read("cases", CASE_ROWS).select("_digest").unionByName(tables.read("quarantine", QUARANTINE).select("_digest"))
+        seen = tables.read("cases", CASE_ROWS, batch_id).select("_digest").unionByName(tables.read("quarantine", QUARANTINE, batch_id).select("_digest"))
         fresh = new_by_digest(classified, seen).persist()
-        tables.append("cases", fresh.where(F.col("reason").isNull()).select(*CASE_ROWS.fieldNames()))
-        tables.append(
-            "quarantine", fresh.where(F.col("reason").isNotNull()).select("_digest", F.col("_rejectedId").alias("documentId"), "reason")
-        )
+        tables.append("cases", fresh.where(F.col("reason").isNull()).select(*CASE_ROWS.fieldNames()), batch_id)
+        rejected = fresh.where(F.col("reason").isNotNull())
+        tables.append("quarantine", rejected.select("_digest", F.col("_rejectedId").alias("documentId"), "reason"), batch_id)
         fresh.unpersist()
 
     run_available(read_stream(spark, landing, "demand_documents"), handle, tables.checkpoint)
@@ -94,7 +93,7 @@ def stream_archive_events(spark: SparkSession, landing: str) -> DataFrame:
     tables = StreamTables(spark, "archive_events", landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = tables.read_state("latest", ARCHIVE_ROWS)
+        current = tables.read_state("latest", ARCHIVE_ROWS, batch_id)
         rows = _archive_rows(batch)
         touched = rows.select("documentId").where(F.col("documentId").isNotNull()).distinct()
         candidates = current.join(touched, "documentId", "left_semi").unionByName(rows).dropDuplicates(["_digest"])
@@ -130,7 +129,7 @@ def stream_daily_audit_activity(spark: SparkSession, landing: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         items = batch.select(item_digest(F.col("item")).alias("_digest"), "landedAt", V.parse(F.col("item")).alias("_v"))
-        fresh = new_by_digest(items, tables.read("seen", SEEN)).persist()
+        fresh = new_by_digest(items, tables.read("seen", SEEN, batch_id)).persist()
         secs = N.truncate(N.to_double(V.at(F.col("_v"), "$.createdTs")))
         action = V.string_or_null(V.at(F.col("_v"), "$.actionType"))
         dated = fresh.select(F.to_date(F.timestamp_seconds(secs)).alias("day"), action.alias("actionType"), "landedAt").where(
@@ -141,13 +140,13 @@ def stream_daily_audit_activity(spark: SparkSession, landing: str) -> DataFrame:
             F.count_if(F.col("landedAt") < closes).alias("events"), F.count_if(F.col("landedAt") >= closes).alias("lateEvents")
         )
         merged = (
-            tables.read_state("activity", ACTIVITY)
+            tables.read_state("activity", ACTIVITY, batch_id)
             .unionByName(counts)
             .groupBy("day", "actionType")
             .agg(F.sum("events").cast("bigint").alias("events"), F.sum("lateEvents").cast("bigint").alias("lateEvents"))
         )
         tables.write_state("activity", merged, batch_id)
-        tables.append("seen", fresh.select("_digest"))
+        tables.append("seen", fresh.select("_digest"), batch_id)
         fresh.unpersist()
 
     run_available(read_stream(spark, landing, "document_audit"), handle, tables.checkpoint)
@@ -177,7 +176,7 @@ def stream_verification_pages(spark: SparkSession, landing: str) -> DataFrame:
             F.col("rowNo").alias("_rowNo"),
         )
         rows = typed.join(order, "requestId").select(*PAGE_ROWS.fieldNames())
-        current = tables.read_state("current", PAGE_ROWS)
+        current = tables.read_state("current", PAGE_ROWS, batch_id)
         best = latest_by(current.unionByName(rows), ["requestId"], [F.col("_fetchedAt"), F.col("_pageNo"), F.col("_rowNo")])
         tables.write_state("current", best.select(*PAGE_ROWS.fieldNames()), batch_id)
 
@@ -223,20 +222,19 @@ def stream_monthly_summary(spark: SparkSession, landing: str) -> DataFrame:
         tmpl = batch.where(F.col("source") == "demand_templates")
         aud = batch.where((F.col("source") == "document_audit") & F.col("item").contains(AU.ARCHIVE_ACTION))
 
-        new_cases = new_by_digest(CA.classify_parsed(CA.parse_documents(docs, ["landedAt"]), ["landedAt"]), tables.read("cases", CASE_ROWS))
+        new_cases = new_by_digest(CA.classify_parsed(CA.parse_documents(docs, ["landedAt"]), ["landedAt"]), tables.read("cases", CASE_ROWS, batch_id))
         new_cases = new_cases.where(F.col("reason").isNull()).select(*CASE_ROWS.fieldNames())
         meta_parsed = ME.parsed_metadata(meta.select("item"))
         new_meta = meta_parsed.where(F.col("reason").isNull()).select("_digest", *ME._classified_columns()).select(*META_ROWS.fieldNames())
-        new_meta = new_meta.dropDuplicates(["_digest"]).join(tables.read("metadata", META_ROWS).select("_digest"), "_digest", "left_anti")
-        new_tmpl = TE.build_templates_with_digest(tmpl).join(tables.read("templates", TEMPLATE_ROWS).select("_digest"), "_digest", "left_anti")
+        new_meta = new_meta.dropDuplicates(["_digest"]).join(tables.read("metadata", META_ROWS, batch_id).select("_digest"), "_digest", "left_anti")
+        new_tmpl = TE.build_templates_with_digest(tmpl).join(tables.read("templates", TEMPLATE_ROWS, batch_id).select("_digest"), "_digest", "left_anti")
         new_audit = AU.classify_audit(aud).select("_digest", *AUDIT.fieldNames()).join(
-            tables.read("audit", ARCHIVE_ROWS).select("_digest"), "_digest", "left_anti"
+            tables.read("audit", ARCHIVE_ROWS, batch_id).select("_digest"), "_digest", "left_anti"
         )
-        new_cases, new_meta, new_tmpl, new_audit = (d.persist() for d in (new_cases, new_meta, new_tmpl, new_audit))
-        tables.append("cases", new_cases)
-        tables.append("metadata", new_meta)
-        tables.append("templates", new_tmpl)
-        tables.append("audit", new_audit)
+        added = {"cases": new_cases, "metadata": new_meta, "templates": new_tmpl, "audit": new_audit}
+        for name, rows in added.items():
+            tables.append(name, rows, batch_id)
+        new_cases, new_meta, new_tmpl, new_audit = (tables.stored_by(name, batch_id) for name in added)
 
         cases = tables.read("cases", CASE_ROWS)
         metadata = tables.read("metadata", META_ROWS)
@@ -264,11 +262,10 @@ def stream_monthly_summary(spark: SparkSession, landing: str) -> DataFrame:
             F.count(F.lit(1)).alias("archived")
         ).withColumn("uploaded", F.lit(0).cast("bigint"))
         fresh = up_rows.unionByName(ar_rows).select(*CONTRIB.fieldNames())
-        current = tables.read_state("contributions", CONTRIB)
+        current = tables.read_state("contributions", CONTRIB, batch_id)
         kept = current.join(touched, "documentId", "left_anti")
         tables.write_state("contributions", kept.unionByName(fresh), batch_id)
-        for d in (new_cases, new_meta, new_tmpl, new_audit, batch):
-            d.unpersist()
+        batch.unpersist()
 
     run_available(union, handle, tables.checkpoint)
     contrib = tables.read_state("contributions", CONTRIB)

@@ -1,9 +1,10 @@
 """Durable per-stream tables and the digest ledger that makes micro-batches idempotent.
 
 Each stream keeps its tables under ``<warehouse>/streams/<job>/<landing key>/``
-next to its checkpoint.  Tables are appended per micro-batch, or replaced as
-a new version for keyed state; a batch replayed after a failure finds its own
-rows already stored (by item digest or by key) and adds nothing twice.
+next to its checkpoint.  Each micro-batch stores its rows in a folder of its
+own, or a new version of keyed state, and reads only what earlier batches
+stored.  A batch that is replayed after a stop therefore sees the same input
+and replaces its own output.
 """
 
 from __future__ import annotations
@@ -32,21 +33,40 @@ class StreamTables:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def read(self, name: str, schema) -> DataFrame:
-        """An appended table; empty when nothing was stored yet."""
+    def _stored(self, name: str) -> DataFrame | None:
+        """All batches of a table, or None when nothing was stored yet."""
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+            return self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
+
+    def read(self, name: str, schema, before: int | None = None) -> DataFrame:
+        """An appended table, or only what batches before the given one stored; empty when there is nothing."""
+        stored = self._stored(name)
+        if stored is None:
             return self.spark.createDataFrame([], schema)
+        if before is not None:
+            stored = stored.where(F.col("batch") < before)
+        return stored.drop("batch")
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+    def stored_by(self, name: str, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self.spark.read.parquet(f"{self.path(name)}/batch={batch_id}")
+
+    def append(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in its own folder; a replayed batch replaces them."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch_id}")
 
     # keyed state, versioned by micro-batch --------------------------------
-    def read_state(self, name: str, schema) -> DataFrame:
-        """The newest complete version of a keyed state table (empty when none)."""
-        versions = self.read(f"{name}__versions", "version bigint")
-        latest = versions.agg(F.max("version")).collect()[0][0]
+    def read_state(self, name: str, schema, before: int | None = None) -> DataFrame:
+        """The newest complete version of a keyed state table, or the newest that an earlier batch stored (empty when none).
+
+        A batch must read with ``before`` set to its own id: it then never reads
+        the version that it writes, even when it is replayed.
+        """
+        latest = self.read(f"{name}__versions", "version bigint", before).agg(F.max("version")).first()[0]
         if latest is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(f"{name}/v={latest}"))
@@ -54,7 +74,7 @@ class StreamTables:
     def write_state(self, name: str, df: DataFrame, version: int) -> None:
         """Write a new version of a keyed state table and then record it as complete."""
         df.write.mode("overwrite").parquet(self.path(f"{name}/v={version}"))
-        self.append(f"{name}__versions", self.spark.createDataFrame([(version,)], "version bigint"))
+        self.append(f"{name}__versions", self.spark.createDataFrame([(version,)], "version bigint"), version)
 
 
 def new_by_digest(batch: DataFrame, seen: DataFrame) -> DataFrame:

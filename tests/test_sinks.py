@@ -31,7 +31,7 @@ def test_unfinished_run_is_detected(spark, fresh_warehouse):
 
 def test_csv_round_trip(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
-    # Made-up rows: NULL, empty text, a comma, a quote and a line break.
-    df = spark.createDataFrame([(None, "", "a,b", 'say "hi"', "two\nlines")], "a string, b string, c string, d string, e string")
+    # Made-up rows: NULL, empty text, a comma, a quote, a line break and padding.
+    df = spark.createDataFrame([(None, "", "a,b", 'say "hi"', "two\nlines", " a ", " ")], "a string, b string, c string, d string, e string, f string, g string")
     write_csv(df, path)
-    assert [tuple(r) for r in read_csv(spark, path, df.columns).collect()] == [(None, "", "a,b", 'say "hi"', "two\nlines")]
+    assert [tuple(r) for r in read_csv(spark, path, df.columns).collect()] == [(None, "", "a,b", 'say "hi"', "two\nlines", " a ", " ")]
