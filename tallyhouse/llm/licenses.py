@@ -59,7 +59,7 @@ def license_spans(docs: DataFrame, notices: dict[str, str] = NOTICES, id_column:
     )
     words = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + GRAM_WORDS - 1)))))
     checked = merged.withColumn("covered", words / F.greatest("size", F.col("end") - F.col("start")))
-    found = F.when(F.col("covered") >= MIN_COVERED, F.struct("label", F.col("start").cast("long"), F.col("end").cast("long"), "covered"))
+    found = F.when(F.col("covered") >= MIN_COVERED, F.struct("label", F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "covered"))
     result = checked.groupBy("id").agg(F.max("n_words").alias("n_words"), F.max("phrases").alias("phrases"), F.collect_list(found).alias("spans"))
     return result.withColumnRenamed("id", id_column)
 

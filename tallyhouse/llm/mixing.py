@@ -54,7 +54,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> D
     common = sum(F.col(f"_{i}") for i in range(len(domains)))
     chance = [common * total.get(d, 0) / everything for d in domains]
     beyond = [F.abs(F.col(f"_{i}") - x) / F.sqrt(x + 1) for i, x in enumerate(chance)]
-    surprise = F.greatest(*(F.when(F.col(f"_{i}") >= MIN_PURITY * common, x).otherwise(0.0) for i, x in enumerate(beyond)))
+    surprise = F.array_max(F.array(*(F.when(F.col(f"_{i}") >= MIN_PURITY * common, x).otherwise(0.0) for i, x in enumerate(beyond))))
     chosen = counts.filter(F.col("feature") != ALWAYS).withColumn("_surprise", surprise).filter(F.col("_surprise") >= MIN_SURPRISE)
     told = chosen.orderBy(F.desc("_surprise"), "feature").limit(FEATURES).drop("_surprise").collect()
     rate = {word: [(n + 0.5) / (total.get(d, 0) + 1) for n, d in zip(found, domains)] for word, *found in told}
@@ -75,7 +75,7 @@ def domain_shares(docs: DataFrame, evidence: DataFrame, domains: list[str]) -> D
     scored = features.join(F.broadcast(evidence), "feature")
     sums = scored.groupBy("doc_id").agg(F.max("n_tokens").alias("n_tokens"), *(F.sum(F.col("evidence")[i]).alias(f"_{i}") for i in range(len(domains))))
     scores = [F.col(f"_{i}") for i in range(len(domains))]
-    weights = F.array(*(F.exp(s - F.greatest(*scores)) for s in scores))
+    weights = F.array(*(F.exp(s - F.array_max(F.array(*scores))) for s in scores))
     scaled = sums.select("doc_id", "n_tokens", weights.alias("weights")).withColumn("total", F.aggregate("weights", F.lit(0.0), lambda total, x: total + x))
     return scaled.select("doc_id", "n_tokens", F.transform("weights", lambda x: F.round(x / F.col("total"), 2)).alias("shares"))
 
