@@ -84,8 +84,10 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], tolerance: float = 5
     """Add rate, how often a document is to be used, to documents with n_tokens and shares.
 
     Projected-gradient least squares: rates start at 1, stay between 0 and 1, and
-    move until the expected tokens of every domain are its target share of as many
-    tokens as the scarcest domain allows, up to the tolerance. Documents with equal
+    move until the expected tokens of every domain match its target, up to the
+    tolerance. The domain with the largest target is used whole and sets the
+    total. A domain that has fewer tokens than its target is used whole too: no
+    text is repeated for it, and none of the leading domain is dropped for it. Documents with equal
     shares have equal gradients and so equal rates. One distributed aggregation
     therefore reduces all documents to their different shares (in hundredths, so
     5,151 at most for three domains), over which the steps run. A domain without
@@ -98,8 +100,9 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], tolerance: float = 5
     expected = lambda: [sum(r * n * x[i] for r, (x, n) in zip(rates, cells)) for i in range(len(weights))]
     have = now = expected()
     there = sum(w for w, x in zip(weights, have) if x > 0)
-    allowed = min((x * there / w for w, x in zip(weights, have) if x > 0 and w > 0), default=0.0)
-    goal = [allowed * w / there if x > 0 else 0.0 for w, x in zip(weights, have)]
+    leading, most_tokens = max(((w, x) for w, x in zip(weights, have) if x > 0), default=(0.0, 0.0))
+    allowed = most_tokens * there / leading if leading else 0.0
+    goal = [min(x, allowed * w / there) if there else 0.0 for w, x in zip(weights, have)]
     for _ in range(MAX_STEPS):
         if all(abs(x - y) <= tolerance * max(y, 1e-3 * allowed) for x, y in zip(now, goal)):
             break
