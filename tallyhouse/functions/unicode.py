@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _canonical_name_udf():
@@ -22,7 +23,7 @@ def _canonical_name_udf():
 
         return names.map(one)
 
-    return F.pandas_udf(canonical, "string")
+    return F.pandas_udf(canonical, StringType())
 
 
 # NFKC form, case-folded, whitespace runs made one space and surrounding whitespace removed.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import audit as AU
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import datasets as DS
+from tallyhouse.plans import disputes as DI
 from tallyhouse.operators.merge import merge_by_key
 from tallyhouse.plans import history as HI
 from tallyhouse.plans import loads as LO
@@ -228,6 +229,18 @@ def ingest_verifications(spark: SparkSession, landing: str) -> DataFrame:
     return stored
 
 
+def quarantine_demand_load(spark: SparkSession, landing: str) -> DataFrame:
+    """Load the demand sources, store every rejected item, and list the documents that lost one."""
+    return LO.quarantine_demand_load(spark, LO.DemandSources.read(use_utc(spark), landing), _warehouse(spark))
+
+
+def reconcile_verification_load(spark: SparkSession, landing: str) -> DataFrame:
+    """Load the verification report and account for every landed row, per page."""
+    rows, fields = _report(spark, landing)
+    LO.ingest_verifications(spark, rows, fields, _warehouse(spark))
+    return VE.page_accounts(rows, fields)
+
+
 def curated_verifications(spark: SparkSession, landing: str) -> DataFrame:
     """The published reporting copy of the verification table; every request kept."""
     rows, fields = _report(spark, landing)
@@ -468,6 +481,26 @@ def predict_claim_days_to_close(spark: SparkSession, landing: str) -> DataFrame:
     return PR.predict_claim_days_to_close(_verifications(spark, landing))
 
 
+def reopened_archived_demands(spark: SparkSession, landing: str) -> DataFrame:
+    """Demands that count as archived although they were reopened afterwards."""
+    src = Landing(spark, landing)
+    reopenings = DI.reopening_times(src.source("document_audit"), src.source("demand_metadata"))
+    return DI.reopened_archived_demands(src.archived(), src.audit(), reopenings)
+
+
+def duplicate_uploads_across_firms(spark: SparkSession, landing: str) -> DataFrame:
+    """Uploads, documents handed in afterwards included, whose claim several firms uploaded in one month."""
+    src = Landing(spark, landing)
+    both = lambda name: src.source(f"demand_{name}").select("item", "landedAt").unionByName(src.source(f"backfill_{name}"))
+    uploaded = DS.demands_uploaded(CA.build_cases(both("documents")), ME.build_metadata(both("metadata")), src.templates())
+    return DI.duplicate_uploads_across_firms(uploaded)
+
+
+def template_version_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Change periods of each template's name and client-level flag."""
+    return HI.template_version_history(Landing(spark, landing).templates())
+
+
 # Keyed merges and history ---------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from tallyhouse.operators.latest import latest_by
 from tallyhouse.operators.periods import change_periods
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import metadata as ME
+from tallyhouse.plans.templates import client_level
 from tallyhouse.schemas import CASES, METADATA
 from tallyhouse.functions import variant as V
 from tallyhouse.sources.landed import item_digest
@@ -62,3 +63,28 @@ def cases_firm_history(raw_cases: DataFrame) -> DataFrame:
         F.col("toOrder").alias("toVersion"),
         "isCurrent",
     )
+
+
+def template_version_history(raw_templates: DataFrame) -> DataFrame:
+    """Periods of consecutive versions of each template with an equal name, and where its client-level flag changed.
+
+    Blank and NULL ids are ignored. Of several rows for a version the greatest
+    name counts; a NULL version ranks above all others.
+    """
+    unnumbered = 1 << 31  # above every int version
+    usable = raw_templates.where(F.col("templateId").isNotNull() & (F.col("templateId") != ""))
+    named = usable.groupBy("templateId", F.coalesce(F.col("version").cast("bigint"), F.lit(unnumbered)).alias("_version")).agg(
+        F.max("templateName").alias("templateName")
+    )
+    periods = change_periods(named, "templateId", "_version", "templateName").withColumn("clientLevel", client_level(F.col("templateName")))
+    before = F.lag("clientLevel").over(Window.partitionBy("templateId").orderBy("fromOrder"))
+    number = lambda c: F.when(F.col(c) < unnumbered, F.col(c)).cast("int")
+    return periods.select(
+        "templateId",
+        number("fromOrder").alias("fromVersion"),
+        number("toOrder").alias("toVersion"),
+        "templateName",
+        "clientLevel",
+        F.coalesce(before != F.col("clientLevel"), F.lit(False)).alias("flagChanged"),
+        "isCurrent",
+    )

@@ -11,7 +11,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from tallyhouse.plans import audit as AU
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import datasets as DS
 from tallyhouse.plans import metadata as ME
+from tallyhouse.plans import quarantine as QU
 from tallyhouse.plans import templates as TE
 from tallyhouse.plans import verifications as VE
 from tallyhouse.schemas import (
@@ -33,14 +34,16 @@ from tallyhouse.schemas import (
     METADATA,
     RAW_AUDIT,
     RAW_CASES,
+    RAW_LOAD_COUNTS,
     RAW_METADATA,
+    RAW_REJECTED_ITEMS,
     RAW_TEMPLATES,
     RAW_VERIFICATIONS,
     TEMPLATES,
     TableSpec,
 )
 from tallyhouse.sinks.csv_export import read_csv, write_csv
-from tallyhouse.sinks.warehouse import RunResult, Warehouse
+from tallyhouse.sinks.warehouse import Finding, RunResult, Warehouse
 from tallyhouse.sources.landed import read_items, read_source
 
 log = logging.getLogger(__name__)
@@ -72,45 +75,42 @@ class DemandSources:
         return DemandSources(*(df.where(cond) for df in (self.documents, self.metadata, self.templates, self.audit)))
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("items")), obs
-
-
 def ingest_demands(spark: SparkSession, sources: DemandSources, warehouse: Warehouse) -> tuple[DataFrame, RunResult]:
     """Build the four raw demand tables and publish them together after count and required-field checks.
 
-    Returns one summary row per table (items read, rows loaded, rows
-    rejected) and the run's outcome.  Item counts are observed while the
-    tables are written, so each source is scanned once.
+    Rejected items are stored with the same run, whole and with their reason,
+    and so are the counts of items read, rows loaded and rows rejected per
+    table. Returns these counts and the run's outcome.
     """
-    cases, case_items = _counted(CA.classify_documents(sources.documents), "case_items")
-    meta, meta_items = _counted(ME.classify_metadata(sources.metadata), "metadata_items")
-    templates = TE.build_templates(sources.templates)
-    audit = AU.classify_audit(sources.audit)
+    run_id = warehouse.begin(INGEST_DEMANDS)
     tables = [
-        (RAW_CASES, cases.where(F.col("reason").isNull()).select(*CASES.fieldNames())),
-        (RAW_METADATA, meta.where(F.col("reason").isNull()).select(*METADATA.fieldNames())),
-        (RAW_TEMPLATES, templates.select(*TEMPLATES.fieldNames())),
-        (RAW_AUDIT, audit.select(*AUDIT.fieldNames())),
-    ]
-    result = warehouse.run(INGEST_DEMANDS, tables)
-    read = {
-        "cases": int(case_items.get["items"]),
-        "metadata": int(meta_items.get["items"]),
-        "templates": result.built[RAW_TEMPLATES.qualified],
-        "audit": result.built[RAW_AUDIT.qualified],
-    }
-    rows = [
-        (name, read[name], result.built[f"raw.{name}"], read[name] - result.built[f"raw.{name}"])
-        for name in ["cases", "metadata", "templates", "audit"]
+        (RAW_CASES, CA.build_cases(sources.documents)),
+        (RAW_METADATA, ME.build_metadata(sources.metadata)),
+        (RAW_TEMPLATES, TE.build_templates(sources.templates)),
+        (RAW_AUDIT, AU.build_audit(sources.audit)),
+        (RAW_REJECTED_ITEMS, QU.rejected_items(sources.documents, sources.metadata)),
     ]
-    summary = spark.createDataFrame(rows, "tableName string, itemsRead bigint, rowsLoaded bigint, rowsRejected bigint")
+    built = {spec.qualified: warehouse.write(spec, df, run_id) for spec, df in tables}
+    rejected = dict(warehouse.stored(RAW_REJECTED_ITEMS, run_id).groupBy("source").count().collect())
+    rows = []
+    for name, source in [("cases", QU.DOCUMENTS), ("metadata", QU.METADATA), ("templates", None), ("audit", None)]:
+        loaded, dropped = built[f"raw.{name}"], rejected.get(source, 0)
+        rows.append((name, loaded + dropped, loaded, dropped))
+    summary = spark.createDataFrame(rows, RAW_LOAD_COUNTS.schema)
+    built[RAW_LOAD_COUNTS.qualified] = warehouse.write(RAW_LOAD_COUNTS, summary, run_id)
+    result = warehouse.finish(INGEST_DEMANDS, run_id, [*(spec for spec, _ in tables), RAW_LOAD_COUNTS], built)
     if not result.published:
         log.warning("demand ingest %s refused: %s", result.run_id, [f for f in result.findings if f.failures])
     return summary, result
 
 
+def quarantine_demand_load(spark: SparkSession, sources: DemandSources, warehouse: Warehouse) -> DataFrame:
+    """Load the demand items, and list the documents that lost an item to the quarantine, with what reporting shows instead."""
+    _, result = ingest_demands(spark, sources, warehouse)
+    stored = [warehouse.stored(spec, result.run_id) for spec in (RAW_REJECTED_ITEMS, RAW_CASES, RAW_METADATA)]
+    return QU.affected_documents(*stored)
+
+
 def resume_ingest_demands(spark: SparkSession, sources: DemandSources, warehouse: Warehouse) -> tuple[DataFrame, RunResult]:
     """Restart the demand load after an interruption.
 
@@ -127,10 +127,16 @@ def resume_ingest_demands(spark: SparkSession, sources: DemandSources, warehouse
 def ingest_verifications(
     spark: SparkSession, report_rows: DataFrame, fields: DataFrame, warehouse: Warehouse
 ) -> tuple[DataFrame, RunResult]:
-    """Build the verification table and publish it when requestId is unique and the stored count matches."""
-    table = VE.build_verifications(report_rows, fields)
-    result = warehouse.run(INGEST_VERIFICATIONS, [(RAW_VERIFICATIONS, table)])
-    return warehouse.stored(RAW_VERIFICATIONS, result.run_id), result
+    """Build the verification table and publish it when requestId is unique and every landed request has its row."""
+    run_id = warehouse.begin(INGEST_VERIFICATIONS)
+    name = RAW_VERIFICATIONS.qualified
+    built = {name: warehouse.write(RAW_VERIFICATIONS, VE.build_verifications(report_rows, fields), run_id)}
+    landed = VE.distinct_requests(report_rows, fields)
+    lost = Finding(name, "distinct_requests", abs(landed - warehouse.stored(RAW_VERIFICATIONS, run_id).count()))
+    result = warehouse.finish(INGEST_VERIFICATIONS, run_id, [RAW_VERIFICATIONS], built, findings=(lost,))
+    if not result.published:
+        log.warning("verification ingest %s refused: %s", run_id, [f for f in result.findings if f.failures])
+    return warehouse.stored(RAW_VERIFICATIONS, run_id), result
 
 
 def refresh_views(

@@ -228,14 +228,37 @@ def cleaning_null_counts(report_rows: DataFrame, fields: DataFrame) -> DataFrame
     )
 
 
-def report_repeats(report_rows: DataFrame, fields: DataFrame) -> DataFrame:
-    """Requests found in two or more report rows: rows, distinct parsed records and distinct pages."""
+def _request_field(fields: DataFrame) -> str:
     named = field_names(fields).where(F.col("columnName") == REQUEST_ID).select(F.col("id").cast("string").alias("k"))
     ids = [r.k for r in named.limit(2).collect()]
     if len(ids) != 1:
         raise ReportSchemaError(f"expected one catalog field named {REQUEST_ID}, found {"none" if not ids else "several"}")
+    return ids[0]
+
+
+def distinct_requests(report_rows: DataFrame, fields: DataFrame) -> int:
+    """How many requests the landed report rows name."""
+    ids = report_rows.select(request_id(_request_field(fields)).alias("id")).where(F.col("id").isNotNull())
+    return ids.distinct().count()
+
+
+def page_accounts(report_rows: DataFrame, fields: DataFrame) -> DataFrame:
+    """Per landed report page, what became of its rows: loaded, replaced by another copy, or without a request id."""
+    page = ["fetchedAt", "pageNo"]
+    keyed = report_rows.select(request_id(_request_field(fields)).alias("_requestId"), *page, "rowNo")
+    used = latest_by(keyed.where(F.col("_requestId").isNotNull()), ["_requestId"], [F.col(c) for c in [*page, "rowNo"]])
+    used = used.groupBy(*page).agg(F.count(F.lit(1)).alias("_loaded"))
+    landed = keyed.groupBy(*page).agg(F.count(F.lit(1)).alias("rowsLanded"), F.count_if(F.col("_requestId").isNull()).alias("withoutId"))
+    loaded = F.coalesce("_loaded", F.lit(0).cast("bigint"))
+    replaced = F.col("rowsLanded") - loaded - F.col("withoutId")
+    return landed.join(used, page, "left").select(*page, "rowsLanded", loaded.alias("loaded"), replaced.alias("replaced"), "withoutId")
+
+
+def report_repeats(report_rows: DataFrame, fields: DataFrame) -> DataFrame:
+    """Requests found in two or more report rows: rows, distinct parsed records and distinct pages."""
+    request = request_id(_request_field(fields))
     keyed = report_rows.select(
-        request_id(ids[0]).alias("requestId"),
+        request.alias("requestId"),
         "pageNo",
         F.to_json(V.parse(F.col("record"))).alias("_canonical"),
     ).where(F.col("requestId").isNotNull())

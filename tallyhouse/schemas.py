@@ -17,6 +17,8 @@ LANDED = {
     "demand_metadata": "item string, landedAt timestamp",
     "demand_templates": "item string, landedAt timestamp",
     "document_audit": "item string, scanSegment int, landedAt timestamp",
+    "backfill_documents": "item string, landedAt timestamp",
+    "backfill_metadata": "item string, landedAt timestamp",
     "verify_report_rows": "fetchedAt timestamp, pageNo int, rowNo int, record string",
     "verify_fields": "id bigint, label string, fieldType string",
 }
@@ -191,13 +193,14 @@ DEMANDS_SUMMARY = T.StructType(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: its layer, name, schema, unique key and required columns."""
+    """A stored table: its layer, name, schema, unique key, required columns, and whether it may become empty."""
 
     layer: str
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = field(default=())
+    may_be_empty: bool = False
 
     @property
     def qualified(self) -> str:
@@ -217,6 +220,34 @@ CURATED_ARCHIVED = TableSpec(
 )
 CURATED_VERIFICATIONS = TableSpec("curated", "verifications", VERIFICATIONS, key=("requestId",))
 ANALYTICS_SUMMARY = TableSpec("analytics", "demands_summary", DEMANDS_SUMMARY, key=("month", "sendingFirm"))
+RAW_REJECTED_ITEMS = TableSpec(
+    "raw",
+    "rejected_items",
+    T.StructType(
+        [
+            T.StructField("source", _S),
+            T.StructField("documentId", _S),
+            T.StructField("reason", _S),
+            T.StructField("firstLandedAt", T.TimestampType()),
+            T.StructField("item", _S),
+        ]
+    ),
+    required=("source", "reason", "item"),
+    may_be_empty=True,
+)
+RAW_LOAD_COUNTS = TableSpec(
+    "raw",
+    "load_counts",
+    T.StructType(
+        [
+            T.StructField("tableName", _S),
+            T.StructField("itemsRead", T.LongType()),
+            T.StructField("rowsLoaded", T.LongType()),
+            T.StructField("rowsRejected", T.LongType()),
+        ]
+    ),
+    key=("tableName",),
+)
 RAW_CASE_VERSIONS = TableSpec("raw", "case_versions", CASES, key=("documentId", "version"))
 RAW_METADATA_CURRENT = TableSpec("raw", "metadata_current", METADATA, key=("documentId",))
 CURATED_FIRM_HISTORY = TableSpec(

@@ -136,14 +136,16 @@ class Warehouse:
         built: dict[str, int],
         check_required: bool = True,
         check_keys: bool = True,
+        findings: tuple[Finding, ...] = (),
     ) -> RunResult:
         """Check the stored tables of a run and publish all of them or none.
 
         Checks per table: the stored row count equals the built count; no NULL
         in a required column; no repeated unique key (keys with a NULL never
-        collide); an empty table never replaces a non-empty published one.
+        collide); an empty table never replaces a non-empty published one,
+        unless the table may be empty. ``findings`` adds the job's own checks.
         """
-        result = RunResult(run_id, False, dict(built))
+        result = RunResult(run_id, False, dict(built), findings=list(findings))
         for spec in specs:
             stored = self.stored(spec, run_id)
             name = spec.qualified
@@ -161,7 +163,7 @@ class Warehouse:
                 dupes = duplicate_keys(stored, list(spec.key)).count()
             result.findings.append(Finding(name, "unique_key", dupes))
             previous = self.current(spec)
-            emptied = int(built[name] == 0 and previous is not None and previous[1] > 0)
+            emptied = int(not spec.may_be_empty and built[name] == 0 and previous is not None and previous[1] > 0)
             result.findings.append(Finding(name, "not_emptied", emptied))
         if all(f.failures == 0 for f in result.findings):
             self.publish(run_id, specs, result.stored)
