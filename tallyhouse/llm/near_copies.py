@@ -179,7 +179,8 @@ def signatures_of(shingles: np.ndarray, frequent: np.ndarray, maybe: np.ndarray)
     common = maybe[(shingles & np.uint64(len(maybe) - 1)).astype(np.int64)]
     if common.any():
         at = np.flatnonzero(common)
-        common[at] = np.isin(shingles[at], frequent)
+        found = shingles[at]
+        common[at] = np.searchsorted(frequent, found, "right") > np.searchsorted(frequent, found)
     rare = shingles[~common]
     if len(rare) > missing:
         return rare[: missing + 1]
