@@ -116,10 +116,11 @@ def _value(field_id: str) -> Column:
 
 
 def request_id(field_id: str, record: Column | None = None) -> Column:
-    """The request id of a raw record text, as an integer (NULL when not numeric)."""
+    """The request id of a raw record text, as an integer (NULL when not a whole number)."""
     record = F.col("record") if record is None else record
     raw = F.get_json_object(record, f"$['{field_id}'].value")
-    return F.when(N.numeric_text(raw), N.round_half_away(F.trim(raw).cast("double"), "int"))
+    number = F.when(N.numeric_text(raw), F.trim(raw).cast("double"))
+    return F.when(number == F.floor(number), N.round_half_away(number, "int"))
 
 
 def latest_records(report_rows: DataFrame, fmap: FieldMap) -> DataFrame:

@@ -72,9 +72,9 @@ def test_load_stores_rejects_and_counts(spark, small, fresh_warehouse):
 def test_page_accounts(spark):
     record = lambda value: json.dumps({"36": {"value": value}})
     late = DAY + dt.timedelta(hours=1)
-    rows = [(DAY, 0, 0, record(1)), (DAY, 0, 0, record(1)), (DAY, 0, 1, record("2")), (DAY, 0, 2, record("x")), (late, 0, 0, record(2)), (late, 1, 0, record(None))]
+    rows = [(DAY, 0, 0, record(1)), (DAY, 0, 0, record(1)), (DAY, 0, 1, record("2")), (DAY, 0, 2, record("x")), (late, 0, 0, record(2)), (late, 1, 0, record(None)), (late, 1, 1, record(2.5))]
     rows = spark.createDataFrame(rows, "fetchedAt timestamp, pageNo int, rowNo int, record string")
     fields = spark.createDataFrame([(36, "Request Id", "recordid")], "id bigint, label string, fieldType string")
     found = VE.page_accounts(rows, fields).collect()
-    assert {(r.fetchedAt, r.pageNo): (r.rowsLanded, r.loaded, r.replaced, r.withoutId) for r in found} == {(DAY, 0): (4, 1, 2, 1), (late, 0): (1, 1, 0, 0), (late, 1): (1, 0, 0, 1)}
+    assert {(r.fetchedAt, r.pageNo): (r.rowsLanded, r.loaded, r.replaced, r.withoutId) for r in found} == {(DAY, 0): (4, 1, 2, 1), (late, 0): (1, 1, 0, 0), (late, 1): (2, 0, 0, 2)}
     assert VE.distinct_requests(rows, fields) == 2
