@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +78,10 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_order_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token sequences in a random order for training."""
-    return training_order.in_training_order(_table(spark, folder, "documents"), corpus_vocabulary(spark), key=1)
+    """All documents as token sequences in a random order for training, read back from the shards that it stores below the warehouse."""
+    path = f"{spark.conf.get('spark.sql.warehouse.dir')}/corpus/shards/run={uuid.uuid4().hex}"
+    training_order.write_shards(training_order.in_training_order(_table(spark, folder, "documents"), corpus_vocabulary(spark), key=1), path)
+    return training_order.read_shards(spark, path)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.permutation import permute_all
@@ -18,6 +18,10 @@ from tallyhouse.llm.tokens import encoder
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8_192
 END_OF_DOCUMENT = 0
+STRIDE = 2 * (SEQUENCE_TOKENS + 1)
+"""Bytes of a stored sequence: its ids and an end token."""
+READ_SEQUENCES = 1_024
+"""Sequences that a reader hands on at a time."""
 
 
 def in_training_order(docs: DataFrame, vocabulary: bytes, key: int, text_column: str = "text") -> DataFrame:
@@ -25,7 +29,7 @@ def in_training_order(docs: DataFrame, vocabulary: bytes, key: int, text_column:
 
     Returns slot (0 to the number of sequences, without gaps), shard, row (place in
     the shard) and tokens, the ids as unsigned 16-bit little-endian numbers. Rows
-    come range-partitioned and sorted by slot. Texts follow one another with an end
+    come range-partitioned and sorted by slot, every shard whole in one partition. Texts follow one another with an end
     token after each; the last sequence of an input split is filled with end tokens.
     Null and empty texts are the end token alone. The vocabulary may have 65,536 ids.
 
@@ -53,7 +57,8 @@ def in_training_order(docs: DataFrame, vocabulary: bytes, key: int, text_column:
             tokens = pa.array([read.decompress(x) for x in batch.column(1).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slot // SHARD_SEQUENCES), pa.array(slot % SHARD_SEQUENCES), tokens], ["slot", "shard", "row", "tokens"])
 
-    ordered = numbered.mapInArrow(permuted, "slot long, packed binary").repartitionByRange("slot").sortWithinPartitions("slot")
+    shard = F.floor(F.col("slot") / SHARD_SEQUENCES)
+    ordered = numbered.mapInArrow(permuted, "slot long, packed binary").repartitionByRange(shard).sortWithinPartitions("slot")
     return ordered.mapInArrow(unpacked, "slot long, shard long, row long, tokens binary")
 
 
@@ -80,9 +85,34 @@ def _cutter(vocabulary: bytes):
 def write_shards(ordered: DataFrame, path: str) -> None:
     """Write each shard as one file below path/shard=N.
 
-    Every sequence takes 2 * (SEQUENCE_TOKENS + 1) bytes: its ids and an end token.
-    A reader finds row r of a shard at r times that stride, so it can stop and go
-    on anywhere. A lost task is written anew; files appear when all are complete.
+    Takes the rows as in_training_order returns them: they are written where they
+    are, so that tokens are not shuffled twice. Every sequence takes STRIDE bytes:
+    its ids and an end token. A reader finds row r of a shard at r times that
+    stride, so it can stop and go on anywhere. A lost task is written anew; files
+    appear when all are complete.
     """
-    rows = ordered.repartition("shard").sortWithinPartitions("shard", "row").select("shard", F.col("tokens").cast("string").alias("value"))
+    rows = ordered.sortWithinPartitions("shard", "row").select("shard", F.col("tokens").cast("string").alias("value"))
     rows.write.partitionBy("shard").option("lineSep", "\0\0").text(path)
+
+
+def read_shards(spark: SparkSession, path: str, first_slot: int = 0) -> DataFrame:
+    """Read what write_shards wrote, from first_slot on: slot, shard, row and tokens.
+
+    Shards before that slot are not opened.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # nothing was written
+        files = files.withColumn("shard", F.lit(0))
+    files = files.filter(F.col("shard") >= first_slot // SHARD_SEQUENCES)
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(*batch.columns, strict=True):
+                start = shard.as_py() * SHARD_SEQUENCES
+                stored = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, STRIDE)
+                for row in range(max(0, first_slot - start), len(stored), READ_SEQUENCES):
+                    tokens = [x[:-2].tobytes() for x in stored[row : row + READ_SEQUENCES]]
+                    rows = np.arange(row, row + len(tokens))
+                    yield pa.RecordBatch.from_arrays([pa.array(start + rows), pa.array(np.full(len(rows), shard.as_py())), pa.array(rows), pa.array(tokens, pa.binary())], ["slot", "shard", "row", "tokens"])
+
+    return files.select(F.col("shard").cast("long"), "content").mapInArrow(sequences, "slot long, shard long, row long, tokens binary")

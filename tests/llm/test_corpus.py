@@ -7,13 +7,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import extraction, fingerprints, licenses, mixing, near_copies, packing, pseudonyms, ranking, repetition, training_order
+from tallyhouse.llm import extraction, fingerprints, jobs, licenses, mixing, near_copies, packing, pseudonyms, ranking, repetition, training_order
 from tallyhouse.llm.permutation import permute, permute_all
 from tallyhouse.llm.tokens import encoder, read_vocabulary
 
@@ -141,6 +142,22 @@ def test_training_order_round_trip(docs, vocabulary, tmp_path):
     assert all(stored[r.row * stride :][: stride - 2] == bytes(r.tokens) for r in rows)
 
 
+def test_training_order_job_stores_shards(spark, docs, vocabulary, tmp_path, monkeypatch):
+    monkeypatch.setattr(training_order, "SHARD_SEQUENCES", 16)
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    store = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")) / "corpus" / "shards"
+    before = set(store.glob("run=*"))
+    rows = sorted(jobs.training_order_sequences(spark, str(tmp_path)).collect())
+    (run,) = set(store.glob("run=*")) - before
+    shards = -(-len(rows) // 16)
+    assert shards > 2 and len(list(run.glob("shard=*/part-*"))) == shards
+    wanted = training_order.in_training_order(spark.read.parquet(str(tmp_path / "documents.parquet")), vocabulary, key=1)
+    assert rows == sorted(wanted.collect()) and [r.slot for r in rows] == list(range(len(rows)))
+    assert sorted(training_order.read_shards(spark, str(run), first_slot=21).collect()) == rows[21:]
+    training_order.write_shards(wanted.limit(0), str(tmp_path / "none"))
+    assert training_order.read_shards(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All personal data here is made up for the test.
     text = "mail jo.doe9@mail7.example.com, call +1 (017) 555-7713, card 4111 1111 1111 1111, from 97.51.17.173, born 1980-02-29; version 2.0 of 12 parts"
