@@ -18,6 +18,8 @@ KINDS = ["email", "secret", "iban", "card", "ip", "social", "date", "phone"]
 
 _FIRST_DAY, _DAYS = date(1900, 1, 1), 73_049
 _DATE_ORDERS = {"-": ("ymd", "dmy", "mdy"), "/": ("ymd", "dmy", "mdy"), ".": ("dmy", "ymd")}
+_MONTHS = "january february march april may june july august september october november december".split()
+_MONTH = r"(?i:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sep(?:t(?:ember)?)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
 _PATTERN = re.compile(
     r"""
     (?P<email>(?<![\w.+%-])[\w.+%-]+@[^\W_](?:[\w-]*\.)+[^\W\d_]{2,})
@@ -27,9 +29,10 @@ _PATTERN = re.compile(
   | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
   | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-  | (?P<date>(?<![\w./-])(?:\d{4}(?P<a>[./-])\d{1,2}(?P=a)\d{1,2}|\d{1,2}(?P<b>[./-])\d{1,2}(?P=b)\d{4})(?![\w/-]|\.\d))
-  | (?P<phone>(?<![\w+.-])(?<!\d[ ])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\w]|[.-]\d)|(?<![\w+])\+\d{8,15}(?!\w))
-    """,
+  | (?P<date>(?<![\w./-])(?:\d{4}(?P<a>[./-])\d{1,2}(?P=a)\d{1,2}|\d{1,2}(?P<b>[./-])\d{1,2}(?P=b)\d{4})(?:(?=[Tt]\d)|(?![\w/-]|\.\d))
+      | (?<!\w)(?:\d{1,2}(?:(?i:st|nd|rd|th))?(?:[ ]of)?[ /-]MONTH\.?,?[ /-]\d{4}|MONTH\.?[ -]\d{1,2}(?:(?i:st|nd|rd|th))?,?[ -]\d{4}|\d{4}[ /-]MONTH\.?[ /-]\d{1,2})(?:(?=[Tt]\d)|(?!\w)))
+  | (?P<phone>(?<![\w+])\+\d(?:[ ().-]{0,2}\d){7,14}(?!\w|[.-]\d)|(?<![\w+.-])(?<!\d[ ])(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\w]|[.-]\d))
+    """.replace("MONTH", _MONTH),
     re.VERBOSE,
 )
 _SUSPECT = re.compile(r"[0-9@]")
@@ -40,7 +43,7 @@ def pseudonymised(docs: DataFrame, key: bytes, text_column: str = "text") -> Dat
 
     Found are e-mail and IP addresses, payment card numbers and other
     unbroken numbers of 13 to 19 digits, bank account numbers, social-security numbers, phone numbers, calendar dates from
-    1900 to 2099, and access tokens. Each value moves within its own format by a
+    1900 to 2099 in numbers or with English month names, and access tokens. Each value moves within its own format by a
     permutation under the key: letters stay letters, check digits and dates stay
     valid, and equal values get equal pseudonyms in all documents. The holder of
     the key can undo it.
@@ -160,27 +163,59 @@ def _social(text: str, key: bytes) -> str | None:
     return _digits(text, f"{permute(value, 10**9, key, valid):09}") if valid(value) else None
 
 
+def _moved(day: date, key: bytes) -> date | None:
+    at = (day - _FIRST_DAY).days
+    return _FIRST_DAY + timedelta(permute(at, _DAYS, key)) if 0 <= at < _DAYS else None
+
+
+def _named_date(text: str, key: bytes) -> str | None:
+    """A date with a month name, which stays short or long and in its case."""
+    words = re.findall(r"\d+|[^\W\d_]+", text)
+    year, day = sorted((x for x in words if x.isdecimal()), key=len, reverse=True)
+    month = next(i for i, name in enumerate(_MONTHS, 1) for x in words if x[:3].lower() == name[:3])
+    try:
+        new = _moved(date(int(year), month, int(day)), key)
+    except ValueError:
+        return None
+    if new is None:
+        return None
+    ending = "th" if new.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+
+    def replace(match: re.Match) -> str:
+        word = match[0]
+        if word.isdecimal():
+            return str(new.year if len(word) == 4 else new.day).zfill(len(word))
+        if word.lower() == "of":
+            return word
+        name = _MONTHS[new.month - 1]
+        other = ending if len(word) == 2 else name if word.lower() in _MONTHS else name[:3]
+        return other.upper() if word.isupper() else other.title() if word.istitle() else other
+
+    return re.sub(r"\d+|[^\W\d_]+", replace, text)
+
+
 def _date(text: str, key: bytes) -> str | None:
+    if re.search(r"[^\W\d_]", text):
+        return _named_date(text, key)
     mark = re.search(r"\D", text)[0]
     parts = text.split(mark)
     for order in _DATE_ORDERS[mark]:
         if len(parts[order.index("y")]) == 4:
             try:
-                day = date(*(int(parts[order.index(x)]) for x in "ymd"))
+                new = _moved(date(*(int(parts[order.index(x)]) for x in "ymd")), key)
             except ValueError:
                 continue
-            if 0 <= (day - _FIRST_DAY).days < _DAYS:
-                new = _FIRST_DAY + timedelta(permute((day - _FIRST_DAY).days, _DAYS, key))
+            if new:
                 values = {"y": new.year, "m": new.month, "d": new.day}
                 return mark.join(str(values[x]).zfill(len(old)) for x, old in zip(order, parts, strict=True))
     return None
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    """Permute all digits but a leading country code."""
+    """Permute all digits but a leading country code, which counts for the length."""
     head = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
     digits = re.sub(r"\D", "", text[len(head) :])
-    if not 9 <= len(digits) <= 15:
+    if not (8 if text[0] == "+" else 9) <= len(digits) + max(0, len(head) - 1) <= 15:
         return None
     return head + _digits(text[len(head) :], str(permute(int(digits), 10 ** len(digits), key)).zfill(len(digits)))
 

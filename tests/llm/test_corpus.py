@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -170,6 +171,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonyms._luhn_digit(card[:-1]) == card[-1]
 
 
+def test_pseudonyms_of_phone_numbers_and_dates_in_all_formats():
+    # All numbers and dates here are made up for the test.
+    for text in ("+47 22 12 34 56", "+65 6123 4567", "+91 9876543210", "+44 7911123456", "+44 (0)20 7946 0958", "+6561234567", "+67712345", "+1 (017) 555-7713", "017 555 7713"):
+        counts = Counter()
+        new = pseudonyms.pseudonymise(f"call {text}, or write", b"key", counts)
+        assert counts == {"phone": 1} and text not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {text}, or write")
+        assert not re.match(r"\+\d+ ", text) or new.startswith(f"call {text.split(' ')[0]} ")
+    day = pseudonyms.pseudonymise("1984-03-12", b"key")
+    assert pseudonyms.pseudonymise("at 1984-03-12T10:00Z", b"key") == f"at {day}T10:00Z"
+    new = date.fromisoformat(day)
+    for text, form in (("12 March 1984", "%d %B %Y"), ("March 12, 1984", "%B %d, %Y"), ("12-Mar-1984", "%d-%b-%Y"), ("1984 Mar 12", "%Y %b %d")):
+        assert pseudonyms.pseudonymise(f"born {text}.", b"key") == f"born {new.strftime(form)}."
+    assert re.fullmatch(r"the \d+(st|nd|rd|th) of [A-Z]+ \d{4}", pseudonyms.pseudonymise("the 12th of MARCH 1984", b"key"))
+    for text in ("31 February 1984", "12 marches 1984", "in March 1984", "1 + 2000 of 12"):
+        assert pseudonyms.pseudonymise(text, b"key") == text
+
+
 def test_mixing_reaches_targets(spark):
     rows = [(i, made_up(40, i) + (" vile rot" if i % 4 == 0 else ""), "bad" if i % 4 == 0 else "good") for i in range(400)]
     frame = spark.createDataFrame([*rows, (400, None, None)], "doc_id long, text string, domain string")
