@@ -216,6 +216,18 @@ def test_licence_spans(spark):
     assert found[3].n_words == 0 and not found[4].spans and not found[4].phrases
 
 
+def test_licence_spans_need_the_deciding_words(spark):
+    work, program = licenses.NOTICES["gpl-3.0"], licenses.NOTICES["gpl-header"]
+    texts = {
+        work: ["gpl-3.0"], work.replace("3", "2"): ["gpl-2.0"], work.replace("3", "7"): [], work.replace("License,", "License (GPL),"): ["gpl-3.0"],
+        work.replace("GNU", "GNU Lesser"): ["lgpl-3.0"], work.replace("GNU", "GNU Affero"): ["agpl-3.0"],
+        program: ["gpl-header"], program.replace("GNU", "GNU Affero"): ["agpl-header"], program.replace("GNU", "GNU Lesser"): ["lgpl-header"], program.replace("This program", "This tool"): ["gpl-header"],
+        "Licensed under the Apache License, Version 2.1": [], "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa-4.0"], "Licensed under CC BY-NC 4.0": ["cc-by-nc-4.0"], "Licensed under CC BY-NC 4.1": [],
+    } | {text: [label] for label, text in licenses.NOTICES.items()}
+    frame = spark.createDataFrame([(text, f"{BASE} {text} {BASE}") for text in texts], "doc_id string, text string")
+    assert {r.doc_id: [x.label for x in r.spans] for r in licenses.license_spans(frame).collect()} == texts
+
+
 def test_ranker_on_held_out_texts(spark):
     rows = [(i, made_up(80, i) if i % 3 else " ".join(f"{w}###" for w in made_up(80, i).split()), int(i % 3 > 0)) for i in range(300)]
     frame = spark.createDataFrame([*rows, (300, None, None)], "doc_id long, text string, label int")
