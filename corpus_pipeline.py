@@ -34,10 +34,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def target_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that clean, junk and toxic text get their target shares of the tokens."""
+    """Draw documents so that clean, junk and toxic text get their target shares of the tokens; scarce ones are repeated."""
     labels = jobs.labelled_domains(spark.read.parquet(f"{folder}/labels.parquet"))
-    drawn = mixing.mix(docs, labels, jobs.DOMAIN_SHARES).filter("chosen").select("doc_id")
-    return docs.join(drawn, "doc_id", "left_semi")
+    drawn = mixing.mix(docs, labels, jobs.DOMAIN_SHARES).filter("chosen").select("doc_id", F.array_repeat(F.lit(1), F.col("uses").cast("int")).alias("_uses"))
+    return docs.join(drawn, "doc_id").select(*(docs[c] for c in docs.columns), F.explode("_uses")).drop("col")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

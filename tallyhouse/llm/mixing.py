@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import log
+from math import inf, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,11 +83,13 @@ def domain_shares(docs: DataFrame, evidence: DataFrame, domains: list[str]) -> D
 def fit_rates(shares: DataFrame, targets: dict[str, float], tolerance: float = 5e-3) -> DataFrame:
     """Add rate, how often a document is to be used, to documents with n_tokens and shares.
 
-    Projected-gradient least squares: rates start at 1, stay between 0 and 1, and
+    Projected-gradient least squares: rates start at 1, are never negative, and
     move until the expected tokens of every domain match its target, up to the
     tolerance. The domain with the largest target is used whole and sets the
-    total. A domain that has fewer tokens than its target is used whole too: no
-    text is repeated for it, and none of the leading domain is dropped for it. Documents with equal
+    total. Where a domain has fewer tokens than its target, its documents get
+    rates above 1 and are repeated, however few they are. Its documents are those
+    with at least half of the largest share that any has in it; all others are
+    used once at most. Documents with equal
     shares have equal gradients and so equal rates. One distributed aggregation
     therefore reduces all documents to their different shares (in hundredths, so
     5,151 at most for three domains), over which the steps run. A domain without
@@ -102,26 +104,30 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], tolerance: float = 5
     there = sum(w for w, x in zip(weights, have) if x > 0)
     leading, most_tokens = max(((w, x) for w, x in zip(weights, have) if x > 0), default=(0.0, 0.0))
     allowed = most_tokens * there / leading if leading else 0.0
-    goal = [min(x, allowed * w / there) if there else 0.0 for w, x in zip(weights, have)]
+    goal = [allowed * w / there if x > 0 else 0.0 for w, x in zip(weights, have)]
+    scarce = [(i, max(x[i] for x, _ in cells) / 2) for i, (x, y) in enumerate(zip(have, goal)) if x < y]
+    most_uses = [inf if any(x[i] >= least for i, least in scarce) else 1.0 for x, _ in cells]
     for _ in range(MAX_STEPS):
         if all(abs(x - y) <= tolerance * max(y, 1e-3 * allowed) for x, y in zip(now, goal)):
             break
         slope = [(x - y) / most if most else 0.0 for x, y, most in zip(now, goal, have)]
-        rates = [min(1.0, max(0.0, r - sum(s * p for s, p in zip(slope, x)))) for r, (x, _) in zip(rates, cells)]
+        rates = [min(most, max(0.0, r - sum(s * p for s, p in zip(slope, x)))) for r, (x, _), most in zip(rates, cells, most_uses)]
         now = expected()
     fitted = small_frame(shares.sparkSession, [{"shares": x, "rate": r} for r, (x, _) in zip(rates, cells)], "shares array<double>, rate double")
     return shares.join(F.broadcast(fitted), "shares").select(*shares.columns, "rate")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """Rates that bring the given domains to their target shares: doc_id, n_tokens, shares, rate and chosen.
+    """Rates that bring the given domains to their target shares: doc_id, n_tokens, shares, rate, uses and chosen.
 
-    chosen draws a document with the probability rate, by a hash of its id, so
-    that it is repeatable. One row for each doc_id; null and empty texts count as
+    uses is how often to take a document: the rate, rounded up or down at random
+    by a hash of its id, so that it is repeatable and the rate on average. chosen
+    tells whether that is at least once. One row for each doc_id; null and empty texts count as
     one word.
     """
     domains = list(targets)
     evidence = learn_domains(docs, labelled, domains)
     shares = checkpointed(domain_shares(docs, evidence, domains))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 32)) / float(1 << 32)
-    return fit_rates(shares, targets).withColumn("chosen", draw < F.col("rate"))
+    whole = F.floor("rate")
+    return fit_rates(shares, targets).withColumn("uses", whole + (draw < F.col("rate") - whole).cast("long")).withColumn("chosen", F.col("uses") > 0)

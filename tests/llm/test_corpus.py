@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyhouse.llm import extraction, fingerprints, jobs, licenses, mixing, near_copies, packing, pseudonyms, ranking, repetition, training_order
 from tallyhouse.llm.permutation import permute, permute_all
 from tallyhouse.llm.tokens import encoder, read_vocabulary
@@ -197,6 +198,22 @@ def test_mixing_reaches_targets(spark):
     assert mixing.mix(frame.limit(0).select("doc_id", "text"), frame.limit(0).select("doc_id", "domain"), {"good": 1.0}).count() == 0
 
 
+def test_mixing_repeats_scarce_domains(spark, tmp_path, monkeypatch):
+    rows = [(i, made_up(40, i) + (" vile rot" if i % 10 == 0 else " fine"), "bad" if i % 10 == 0 else "good") for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    targets = {"good": 0.5, "bad": 0.5}
+    mixed = mixing.mix(frame.select("doc_id", "text"), frame.select("doc_id", "domain"), targets)
+    found = {r.doc_id: r for r in mixed.collect()}
+    tokens = lambda kind, how: sum(found[i][how] * found[i].n_tokens for i, _, domain in rows if domain == kind)
+    for how in ("rate", "uses"):
+        assert abs(tokens("bad", how) / (tokens("good", how) + tokens("bad", how)) - 0.5) < 0.02
+    assert all(found[i].uses == 1 for i, _, domain in rows if domain == "good")
+    frame.selectExpr("doc_id", "int(domain = 'bad') toxic", "1 quality").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(jobs, "DOMAIN_SHARES", {"clean": 0.5, "toxic": 0.5})
+    drawn = Counter(r.doc_id for r in corpus_pipeline.target_shares(spark, frame.select("doc_id", "text"), str(tmp_path)).collect())
+    assert drawn == {i: r.uses for i, r in found.items() if r.uses}
+
+
 def test_sketches_estimate_and_merge(spark):
     one, other = made_up(2000, 8), made_up(2000, 9)
     frame = spark.createDataFrame([(one, f"{one} {other}"), (None, ""), ("a b", "a b")], "x string, y string")
