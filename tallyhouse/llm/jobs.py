@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import extraction, licenses, mixing, near_copies, packing, pseudonyms, ranking, repetition, training_order
+from tallyhouse.llm import extraction, group_packing, licenses, mixing, near_copies, packing, pseudonyms, ranking, repetition, resampling, training_order, vector_codes
+from tallyhouse.llm.storage import with_total
 from tallyhouse.llm.tokens import read_vocabulary
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50_256}
 
 
 def corpus_vocabulary(spark: SparkSession) -> bytes:
@@ -32,7 +34,7 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces packed into training sequences of 2048 tokens."""
-    return packing.pack(_table(spark, folder, "documents"), corpus_vocabulary(spark))
+    return packing.pack(_table(spark, folder, "documents"), corpus_vocabulary(spark), SPECIAL_TOKENS)
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
@@ -98,3 +100,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     texts = extraction.with_main_text(pages, extraction.learn_costs(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every embedding, with its rounding error and that of all vectors with its label."""
+    vectors = vector_codes.usable_vectors(_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    books = vector_codes.learn_codebooks(vectors)
+    codes = with_total(vector_codes.coded(vectors, books), "label", "error", "label_error")
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents with 20 words or more such that their words resemble those of the benchmark texts."""
+    drawn = resampling.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def group_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of up to 2048 tokens that need no padding, in independent groups."""
+    return group_packing.pack_groups(_table(spark, folder, "documents"), corpus_vocabulary(spark), SPECIAL_TOKENS)

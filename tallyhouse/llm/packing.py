@@ -74,7 +74,9 @@ def plan_packing(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list
     return runs
 
 
-def pack(docs: DataFrame, vocabulary: bytes, size: int = SEQUENCE_TOKENS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def pack(
+    docs: DataFrame, vocabulary: bytes, special_tokens: dict[str, int] | None = None, size: int = SEQUENCE_TOKENS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Pack all documents, each with an end token, into few sequences of at most size tokens.
 
     Returns one row for each piece: the id, piece (from 0), start (the document's
@@ -86,7 +88,7 @@ def pack(docs: DataFrame, vocabulary: bytes, size: int = SEQUENCE_TOKENS, id_col
     Texts are read once. Pieces then take the planned places by their rank among
     pieces of equal length; the plan has at most some thousand entries at any scale.
     """
-    pieces = checkpointed(_pieces(docs, vocabulary, size, id_column, text_column))
+    pieces = checkpointed(_pieces(docs, vocabulary, special_tokens, size, id_column, text_column))
     histogram = dict(pieces.groupBy("length").count().collect())
     runs = sorted(plan_packing(histogram, size))
     before, total = {}, 0
@@ -109,9 +111,9 @@ def pack(docs: DataFrame, vocabulary: bytes, size: int = SEQUENCE_TOKENS, id_col
     return with_position(pieces, "length", id_column, "piece", "ids_crc32").mapInArrow(place, schema)
 
 
-def _pieces(docs: DataFrame, vocabulary: bytes, size: int, id_column: str, text_column: str) -> DataFrame:
+def _pieces(docs: DataFrame, vocabulary: bytes, special_tokens: dict[str, int] | None, size: int, id_column: str, text_column: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = encoder(vocabulary, special_tokens)
         for batch in batches:
             source, rows = [], []
             for i, text in enumerate(batch.column(1)):

@@ -52,3 +52,22 @@ def with_position(frame: DataFrame, *order: str, name: str = "position") -> Data
         before += rows
     offsets = F.broadcast(small_frame(spark, starts, "_part long, _before long"))
     return placed.join(offsets, "_part").select(*(placed[c] for c in frame.columns), (F.col("_before") + F.col("_row")).alias(name))
+
+
+COMMON_SHARE = 0.001
+
+
+def with_total(frame: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the sum of value over all rows with an equal key, nulls counting as equal.
+
+    Keys with over COMMON_SHARE of the rows, a thousand at most, are looked up in a
+    broadcast table, so no task gets all rows of such a key. The others are joined by key.
+    """
+    stored = checkpointed(frame)
+    totals = checkpointed(stored.groupBy(F.col(key).alias("_key")).agg(F.sum(value).alias(name), F.count(F.lit(1)).alias("_rows")))
+    rows = totals.agg(F.sum("_rows")).first()[0] or 0
+    common = F.broadcast(totals.filter(F.col("_rows") > rows * COMMON_SHARE))
+    match = F.col(key).eqNullSafe(F.col("_key"))
+    frequent = stored.join(common, match)
+    rare = stored.join(common, match, "left_anti").join(totals, match)
+    return frequent.unionByName(rare).drop("_key", "_rows")

@@ -20,8 +20,14 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def encoder(vocabulary: bytes) -> Callable[[str | None], array]:
-    """A function from text to its ids. Null is empty, and no text stands for a special token."""
+def encoder(vocabulary: bytes, special_tokens: dict[str, int] | None = None) -> Callable[[str | None], array]:
+    """A function from text to its ids; null is empty.
+
+    Where a text holds the name of a special token, it gets that token's id. Without
+    special tokens all text is ordinary.
+    """
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    bpe = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    bpe = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens or {})
+    if special_tokens:
+        return lambda text: array("I", bpe.encode(text or "", allowed_special="all"))
     return lambda text: array("I", bpe.encode_ordinary(text or ""))

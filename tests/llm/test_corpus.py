@@ -100,9 +100,8 @@ def test_linked_sets_share_a_signature_whatever_is_frequent():
 
 
 def test_packing_is_whole_and_tight(docs, vocabulary):
-    rows = packing.pack(docs, vocabulary).collect()
+    rows = packing.pack(docs, vocabulary, jobs.SPECIAL_TOKENS).collect()
     public = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    public.encode_special_tokens = True
     pieces, places = {}, {}
     for r in rows:
         pieces.setdefault(r.doc_id, set()).add((r.piece, r.start, r.length, r.ids_crc32))
