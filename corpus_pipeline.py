@@ -42,7 +42,7 @@ def target_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return packing.pack(docs, jobs.corpus_vocabulary(spark))
+    return packing.pack(docs, jobs.corpus_vocabulary(spark), jobs.SPECIAL_TOKENS)
 
 
 STAGES = [
