@@ -10,13 +10,16 @@ purpose is to store a table write it to the warehouse (see
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans import adjustments as AD
 from tallyhouse.plans import audit as AU
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import datasets as DS
+from tallyhouse.plans import deidentify as DE
 from tallyhouse.plans import disputes as DI
 from tallyhouse.operators.merge import merge_by_key
 from tallyhouse.plans import history as HI
@@ -27,13 +30,20 @@ from tallyhouse.plans import metadata as ME
 from tallyhouse.plans import templates as TE
 from tallyhouse.plans import verifications as VE
 from tallyhouse.schemas import (
+    ANALYTICS_ADJUSTMENTS,
+    ANALYTICS_DEIDENTIFIED,
     ANALYTICS_SUMMARY,
     CURATED_ARCHIVED,
     CURATED_FIRM_HISTORY,
     CURATED_UPLOADED,
     CURATED_VERIFICATIONS,
+    RAW_AUDIT,
     RAW_CASE_VERSIONS,
+    RAW_CASES,
+    RAW_LOAD_METRICS,
+    RAW_METADATA,
     RAW_METADATA_CURRENT,
+    RAW_TEMPLATES,
     RAW_VERIFICATIONS,
 )
 from tallyhouse.session import use_utc
@@ -267,13 +277,17 @@ def demands_summary_published(spark: SparkSession, landing: str) -> DataFrame:
     return stored
 
 
+def stored_raw_tables(spark: SparkSession, landing: str) -> list[DataFrame]:
+    """The raw cases, metadata, templates and audit tables, written once and read back, without publishing them."""
+    wh = _warehouse(spark)
+    run_id = new_run_id()
+    LO.store_raw_tables(LO.DemandSources.read(use_utc(spark), landing), wh, run_id)
+    return [wh.stored(spec, run_id) for spec in (RAW_CASES, RAW_METADATA, RAW_TEMPLATES, RAW_AUDIT)]
+
+
 def refresh_views(spark: SparkSession, landing: str) -> DataFrame:
     """Recompute and publish the four reporting datasets together; row count per dataset."""
-    src = Landing(spark, landing)
-    rows, fields = _report(spark, landing)
-    out, _ = LO.refresh_views(
-        spark, src.cases(), src.metadata(), src.templates(), src.audit(), VE.build_verifications(rows, fields), _warehouse(spark)
-    )
+    out, _ = LO.refresh_views(spark, *stored_raw_tables(spark, landing), _verifications(spark, landing), _warehouse(spark))
     return out
 
 
@@ -288,8 +302,10 @@ def validate_and_publish(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def build_metrics(spark: SparkSession, landing: str) -> DataFrame:
-    """The builders' counters as a table."""
-    return LO.build_metrics(spark, LO.DemandSources.read(use_utc(spark), landing))
+    """The builders' counters, stored and published with the demand load."""
+    wh = _warehouse(spark)
+    _, result = LO.ingest_demands(spark, LO.DemandSources.read(use_utc(spark), landing), wh)
+    return wh.stored(RAW_LOAD_METRICS, result.run_id)
 
 
 def missing_required_fields(spark: SparkSession, landing: str) -> DataFrame:
@@ -340,6 +356,29 @@ def refresh_diff(spark: SparkSession, landing: str, cutover: str = DIFF_CUTOVER)
     return diff
 
 
+def invoice_adjustments(spark: SparkSession, landing: str) -> DataFrame:
+    """Per month and firm, the counts invoiced when the month closed and their change since, stored as an analytics table."""
+    sources = LO.DemandSources.read(use_utc(spark), landing)
+    found = AD.invoice_adjustments(sources.documents, sources.metadata, sources.templates, sources.audit)
+    stored, _ = LO.publish_dataset(_warehouse(spark), "invoice_adjustments", ANALYTICS_ADJUSTMENTS, found)
+    return stored
+
+
+DEIDENTIFY_SECRET = "TALLYHOUSE_DEIDENTIFY_SECRET"
+
+
+def deidentify_demands(spark: SparkSession, landing: str) -> DataFrame:
+    """The uploaded demands for analysts, without anything that identifies a client.
+
+    The secret comes from the environment variable TALLYHOUSE_DEIDENTIFY_SECRET;
+    without it, every run gives tokens of its own.
+    """
+    secret = os.environ.get(DEIDENTIFY_SECRET, "").encode()
+    found = DE.deidentified(Landing(spark, landing).uploaded(), secret)
+    stored, _ = LO.publish_dataset(_warehouse(spark), "deidentify_demands", ANALYTICS_DEIDENTIFIED, found)
+    return stored
+
+
 def export_csv(spark: SparkSession, landing: str) -> DataFrame:
     """The uploaded-demands dataset exported as CSV under the warehouse's export folder, read back."""
     wh = _warehouse(spark)

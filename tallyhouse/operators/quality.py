@@ -6,6 +6,8 @@ of them are empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,5 +39,9 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def null_key_rows(df: DataFrame, keys: list[str]) -> Column:
-    return F.count_if(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull())
+def missing_any(columns: Iterable[str]) -> Column:
+    """True for a row with a NULL in any of the columns."""
+    out = F.lit(False)
+    for c in columns:
+        out = out | F.col(c).isNull()
+    return out

@@ -32,14 +32,14 @@ def payload_usable(v: Column) -> Column:
     return V.is_object(V.at(v, "$.payload"))
 
 
-def archive_events(audit: DataFrame) -> DataFrame:
-    """Distinct archive-action items with their digest and parsed variant.
+def archive_events(audit: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Archive-action items with their digest, parsed variant and the columns named in ``keep``.
 
     A text test on the raw item skips parsing every row that cannot be an
     archive action; the exact test on the parsed action type follows.
     """
     candidates = audit.where(F.col("item").contains(ARCHIVE_ACTION))
-    parsed = candidates.select("item", item_digest(F.col("item")).alias("_digest"), V.parse(F.col("item")).alias("_v"))
+    parsed = candidates.select("item", *(keep or []), item_digest(F.col("item")).alias("_digest"), V.parse(F.col("item")).alias("_v"))
     return parsed.where(V.string_or_null(V.at(F.col("_v"), "$.actionType")) == ARCHIVE_ACTION)
 
 
@@ -61,9 +61,14 @@ def _audit_select() -> list[Column]:
     return [payload_usable(F.col("_v")).alias("_payload"), *[cols[f.name].cast(f.dataType).alias(f.name) for f in AUDIT.fields]]
 
 
+def classify_events(audit: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every archive item's digest, payload flag and audit columns; not de-duplicated."""
+    return archive_events(audit, keep).select("_digest", *(keep or []), *_audit_select())
+
+
 def classify_audit(audit: DataFrame) -> DataFrame:
     """One row per distinct archive item: digest, payload flag and the audit columns."""
-    return archive_events(audit).select("_digest", *_audit_select()).dropDuplicates(["_digest"])
+    return classify_events(audit).dropDuplicates(["_digest"])
 
 
 def build_audit(audit: DataFrame) -> DataFrame:

@@ -126,7 +126,3 @@ def template_eligibility(raw_metadata: DataFrame, raw_templates: DataFrame) -> D
         .otherwise(F.lit("eligible"))
     )
     return joined.select("documentId", "demandTemplateId", "templateName", status.alias("status"))
-
-
-def archive_events_latest(raw_audit: DataFrame) -> DataFrame:
-    return latest_with_ties(raw_audit, "documentId", "createdTs")

@@ -11,12 +11,12 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators.diff import keyed_diff
-from tallyhouse.operators.quality import duplicate_keys, required_field_findings
+from tallyhouse.operators.quality import duplicate_keys, missing_any, required_field_findings
 from tallyhouse.plans import audit as AU
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import datasets as DS
@@ -26,20 +26,19 @@ from tallyhouse.plans import templates as TE
 from tallyhouse.plans import verifications as VE
 from tallyhouse.schemas import (
     ANALYTICS_SUMMARY,
-    AUDIT,
-    CASES,
     CURATED_ARCHIVED,
     CURATED_UPLOADED,
     CURATED_VERIFICATIONS,
-    METADATA,
     RAW_AUDIT,
     RAW_CASES,
     RAW_LOAD_COUNTS,
+    RAW_LOAD_METRICS,
     RAW_METADATA,
     RAW_REJECTED_ITEMS,
     RAW_TEMPLATES,
     RAW_VERIFICATIONS,
-    TEMPLATES,
+    STAGED_DOCUMENTS,
+    STAGED_METADATA,
     TableSpec,
 )
 from tallyhouse.sinks.csv_export import read_csv, write_csv
@@ -52,6 +51,8 @@ INGEST_DEMANDS = "ingest_demands"
 INGEST_VERIFICATIONS = "ingest_verifications"
 REFRESH_VIEWS = "refresh_views"
 
+DEMAND_LOAD = [RAW_CASES, RAW_METADATA, RAW_TEMPLATES, RAW_AUDIT, RAW_REJECTED_ITEMS, RAW_LOAD_METRICS, RAW_LOAD_COUNTS]
+
 
 @dataclass
 class DemandSources:
@@ -75,30 +76,67 @@ class DemandSources:
         return DemandSources(*(df.where(cond) for df in (self.documents, self.metadata, self.templates, self.audit)))
 
 
+def store_raw_tables(sources: DemandSources, warehouse: Warehouse, run_id: str) -> tuple[dict[str, int], dict[str, int]]:
+    """Parse each source once and write the raw tables, the rejected items and the metrics of a run.
+
+    Returns the rows written per table and the metrics; nothing is published yet.
+    """
+    warehouse.write(STAGED_DOCUMENTS, QU.classified_items(documents=sources.documents), run_id)
+    warehouse.write(STAGED_METADATA, QU.classified_items(metadata=sources.metadata), run_id)
+    documents, metadata = warehouse.stored(STAGED_DOCUMENTS, run_id), warehouse.stored(STAGED_METADATA, run_id)
+    accepted = F.col("reason").isNull()
+    audit = AU.classify_audit(sources.audit)
+    no_payload = Observation()
+    built = {
+        spec.qualified: warehouse.write(spec, df, run_id)
+        for spec, df in [
+            (RAW_CASES, documents.where(accepted)),
+            (RAW_METADATA, metadata.where(accepted)),
+            (RAW_TEMPLATES, TE.build_templates(sources.templates)),
+            (RAW_AUDIT, audit.observe(no_payload, F.count_if(~F.col("_payload")).alias("rows"))),
+            (RAW_REJECTED_ITEMS, QU.rejected_items(documents, metadata)),
+        ]
+    }
+    histories = metadata.agg(
+        F.count_if(~accepted).alias("rejected"), *[F.coalesce(F.sum(F.when(accepted, F.col(c))), F.lit(0)).alias(c) for c in ("receipts", "archives")]
+    ).first()
+    metrics = {
+        "cases_accepted": built["raw.cases"],
+        "cases_rejected": built["raw.rejected_items"] - histories.rejected,
+        "metadata_accepted": built["raw.metadata"],
+        "metadata_rejected": histories.rejected,
+        "metadata_receipt_entries": histories.receipts,
+        "metadata_archive_entries": histories.archives,
+        "templates_rows": built["raw.templates"],
+        "templates_incomplete": warehouse.stored(RAW_TEMPLATES, run_id).where(missing_any(RAW_TEMPLATES.required)).count(),
+        "audit_rows": built["raw.audit"],
+        "audit_missing_payload": no_payload.get["rows"],
+    }
+    rows = warehouse.spark.createDataFrame(list(metrics.items()), RAW_LOAD_METRICS.schema)
+    built[RAW_LOAD_METRICS.qualified] = warehouse.write(RAW_LOAD_METRICS, rows, run_id)
+    warehouse.discard(STAGED_DOCUMENTS, run_id)
+    warehouse.discard(STAGED_METADATA, run_id)
+    if metrics["templates_incomplete"]:
+        log.warning("%d template rows lack one of %s", metrics["templates_incomplete"], ", ".join(RAW_TEMPLATES.required))
+    return built, metrics
+
+
 def ingest_demands(spark: SparkSession, sources: DemandSources, warehouse: Warehouse) -> tuple[DataFrame, RunResult]:
-    """Build the four raw demand tables and publish them together after count and required-field checks.
+    """Build the four raw demand tables and publish them together after count, content and required-field checks.
 
     Rejected items are stored with the same run, whole and with their reason,
-    and so are the counts of items read, rows loaded and rows rejected per
-    table. Returns these counts and the run's outcome.
+    and so are the builders' metrics and the counts of items read, rows loaded
+    and rows rejected per table. Returns these counts and the run's outcome.
     """
     run_id = warehouse.begin(INGEST_DEMANDS)
-    tables = [
-        (RAW_CASES, CA.build_cases(sources.documents)),
-        (RAW_METADATA, ME.build_metadata(sources.metadata)),
-        (RAW_TEMPLATES, TE.build_templates(sources.templates)),
-        (RAW_AUDIT, AU.build_audit(sources.audit)),
-        (RAW_REJECTED_ITEMS, QU.rejected_items(sources.documents, sources.metadata)),
-    ]
-    built = {spec.qualified: warehouse.write(spec, df, run_id) for spec, df in tables}
-    rejected = dict(warehouse.stored(RAW_REJECTED_ITEMS, run_id).groupBy("source").count().collect())
+    built, metrics = store_raw_tables(sources, warehouse, run_id)
     rows = []
-    for name, source in [("cases", QU.DOCUMENTS), ("metadata", QU.METADATA), ("templates", None), ("audit", None)]:
-        loaded, dropped = built[f"raw.{name}"], rejected.get(source, 0)
+    for name in ("cases", "metadata", "templates", "audit"):
+        loaded, dropped = built[f"raw.{name}"], metrics.get(f"{name}_rejected", 0)
         rows.append((name, loaded + dropped, loaded, dropped))
     summary = spark.createDataFrame(rows, RAW_LOAD_COUNTS.schema)
     built[RAW_LOAD_COUNTS.qualified] = warehouse.write(RAW_LOAD_COUNTS, summary, run_id)
-    result = warehouse.finish(INGEST_DEMANDS, run_id, [*(spec for spec, _ in tables), RAW_LOAD_COUNTS], built)
+    result = warehouse.finish(INGEST_DEMANDS, run_id, DEMAND_LOAD, built)
     if not result.published:
         log.warning("demand ingest %s refused: %s", result.run_id, [f for f in result.findings if f.failures])
     return summary, result
@@ -261,44 +299,16 @@ def validate_and_publish(spark: SparkSession, landing: str, warehouse: Warehouse
         ),
     ]
     result = warehouse.run("validate_and_publish", tables)
-    checks = ["row_count", "required_fields", "unique_key"]
-    rows = [
-        (f.table.split(".", 1)[1], f.check, f.failures, result.published)
-        for f in result.findings
-        if f.check in checks
-    ]
+    # Everything that can refuse the publish counts in one of the three checks returned.
+    named = {"content": "row_count", "not_emptied": "row_count"}
+    failures: dict[tuple[str, str], int] = {}
+    for f in result.findings:
+        key = (f.table.split(".", 1)[1], named.get(f.check, f.check))
+        failures[key] = max(failures.get(key, 0), f.failures)
+    rows = [(*key, count, result.published) for key, count in failures.items()]
     return spark.createDataFrame(rows, "tableName string, checkName string, failures bigint, published boolean")
 
 
-def build_metrics(spark: SparkSession, sources: DemandSources) -> DataFrame:
-    """The builders' counters as a table, over distinct item texts."""
-    cases = CA.classify_documents(sources.documents).agg(
-        F.count_if(F.col("reason").isNull()).alias("cases_accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("cases_rejected"),
-    )
-    meta = ME.classify_metadata(sources.metadata).agg(
-        F.count_if(F.col("reason").isNull()).alias("metadata_accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("metadata_rejected"),
-        F.sum(F.when(F.col("reason").isNull(), F.col("_receipts")).otherwise(0)).alias("metadata_receipt_entries"),
-        F.sum(F.when(F.col("reason").isNull(), F.col("_archives")).otherwise(0)).alias("metadata_archive_entries"),
-    )
-    templates = TE.build_templates(sources.templates).agg(
-        F.count(F.lit(1)).alias("templates_rows"),
-        F.count_if(F.col("templateId").isNull() | F.col("templateName").isNull() | F.col("version").isNull()).alias(
-            "templates_incomplete"
-        ),
-    )
-    audit = AU.classify_audit(sources.audit).agg(
-        F.count(F.lit(1)).alias("audit_rows"), F.count_if(~F.col("_payload")).alias("audit_missing_payload")
-    )
-    out = None
-    for wide in (cases, meta, templates, audit):
-        stack = ", ".join(f"'{n}', cast(coalesce(`{n}`, 0) as bigint)" for n in wide.columns)
-        tall = wide.selectExpr(f"stack({len(wide.columns)}, {stack}) as (metricName, value)")
-        out = tall if out is None else out.unionByName(tall)
-    return out
-
-
 def missing_required_fields(metadata: DataFrame, templates: DataFrame, audit: DataFrame) -> DataFrame:
     """Built raw rows with a NULL required column, one finding per row."""
     return (

@@ -99,10 +99,19 @@ def status_entries(v: Column, status: str) -> Column:
     return F.size(F.filter(h, lambda e: (_status(e) == status) & _time_set(e)))
 
 
+def classify_items(metadata: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every item's digest, reject reason, status-entry counts and metadata columns; not de-duplicated.
+
+    Columns named in ``keep`` are carried along.
+    """
+    keep = keep or []
+    parsed = metadata.select(item_digest(F.col("item")).alias("_digest"), *keep, V.parse(F.col("item")).alias("_v"))
+    return parsed.select("_digest", *keep, _reason_column(), *_classified_columns())
+
+
 def classify_metadata(metadata: DataFrame) -> DataFrame:
     """One row per distinct item text: digest, reject reason, status-entry counts and the metadata columns."""
-    parsed = parsed_metadata(metadata)
-    return parsed.select("_digest", "reason", *_classified_columns()).dropDuplicates(["_digest"])
+    return classify_items(metadata).dropDuplicates(["_digest"])
 
 
 def build_metadata(metadata: DataFrame) -> DataFrame:

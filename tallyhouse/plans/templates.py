@@ -17,11 +17,12 @@ def build_templates(templates: DataFrame) -> DataFrame:
     return build_templates_with_digest(templates).drop("_digest")
 
 
-def build_templates_with_digest(templates: DataFrame) -> DataFrame:
-    """The raw template rows with the digest of their item text."""
+def build_templates_with_digest(templates: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The raw template rows with the digest of their item text and the landed columns named in ``keep``."""
+    keep = keep or []
     v = F.col("_v")
     config = V.at(v, "$.defaultDemandConfig")
-    parsed = templates.select(item_digest(F.col("item")).alias("_digest"), V.parse(F.col("item")).alias("_v"))
+    parsed = templates.select(item_digest(F.col("item")).alias("_digest"), *keep, V.parse(F.col("item")).alias("_v"))
     cols = {
         "templateId": V.text(V.at(v, "$.templateId")),
         "templateName": V.text(V.at(v, "$.templateName")),
@@ -31,7 +32,7 @@ def build_templates_with_digest(templates: DataFrame) -> DataFrame:
         ),
     }
     return (
-        parsed.select("_digest", *[cols[f.name].cast(f.dataType).alias(f.name) for f in TEMPLATES.fields])
+        parsed.select("_digest", *keep, *[cols[f.name].cast(f.dataType).alias(f.name) for f in TEMPLATES.fields])
         .distinct()
     )
 

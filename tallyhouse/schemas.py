@@ -248,6 +248,46 @@ RAW_LOAD_COUNTS = TableSpec(
     ),
     key=("tableName",),
 )
+RAW_LOAD_METRICS = TableSpec(
+    "raw",
+    "load_metrics",
+    T.StructType([T.StructField("metricName", _S), T.StructField("value", T.LongType())]),
+    key=("metricName",),
+)
+
+
+def _staged(name: str, rows: T.StructType, *more: T.StructField) -> TableSpec:
+    """Classified items of one source: those with a reason were rejected, and only they keep their text."""
+    own = [T.StructField("digest", _S), T.StructField("reason", _S), T.StructField("firstLandedAt", T.TimestampType()), T.StructField("item", _S)]
+    return TableSpec("staging", name, T.StructType([*own, *more, *rows.fields]))
+
+
+STAGED_DOCUMENTS = _staged("documents", CASES, T.StructField("rejectedId", _S))
+STAGED_METADATA = _staged("metadata", METADATA, T.StructField("receipts", T.IntegerType()), T.StructField("archives", T.IntegerType()))
+ANALYTICS_ADJUSTMENTS = TableSpec(
+    "analytics",
+    "invoice_adjustments",
+    T.StructType(
+        [
+            T.StructField("month", _S),
+            T.StructField("sendingFirm", _S),
+            *[T.StructField(c, T.LongType()) for c in ("uploadedInvoiced", "archivedInvoiced", "uploadedChange", "archivedChange")],
+        ]
+    ),
+    key=("month", "sendingFirm"),
+)
+ANALYTICS_DEIDENTIFIED = TableSpec(
+    "analytics",
+    "deidentified_demands",
+    T.StructType(
+        [
+            *[T.StructField(c, _S) for c in ("documentToken", "clientToken", "sendingFirm", "recipientCarrier", "claimCoverage", "lossState")],
+            T.StructField("uploadedYear", T.IntegerType()),
+            T.StructField("archivedYear", T.IntegerType()),
+            T.StructField("daysToArchive", T.LongType()),
+        ]
+    ),
+)
 RAW_CASE_VERSIONS = TableSpec("raw", "case_versions", CASES, key=("documentId", "version"))
 RAW_METADATA_CURRENT = TableSpec("raw", "metadata_current", METADATA, key=("documentId",))
 CURATED_FIRM_HISTORY = TableSpec(

@@ -18,10 +18,10 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.quality import duplicate_keys
+from tallyhouse.operators.quality import duplicate_keys, missing_any
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import warehouse_root
 
@@ -29,10 +29,6 @@ _PUBLISHED_SCHEMA = "runId string, tableName string, path string, rows bigint, p
 _RUNS_SCHEMA = "runId string, job string, status string, at timestamp"
 
 
-class PublishRefused(RuntimeError):
-    """A run's checks failed; nothing of it was published."""
-
-
 @dataclass
 class Finding:
     table: str
@@ -55,12 +51,20 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def content_sum(df: DataFrame) -> Column:
+    """A sum over all rows' hashes: the same for equal rows in any order, another when a value differs."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return F.coalesce(F.sum(F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(20,0)")), F.lit(0))
+
+
 class Warehouse:
     """Published tables under one root folder (by default from the session's settings)."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self._written: dict[str, int] = {}
+        """Folders this object has written, and the content sum of each."""
 
     # logs -------------------------------------------------------------------
     def _append(self, folder: str, rows: list[tuple], schema: str) -> None:
@@ -92,13 +96,17 @@ class Warehouse:
     def path(self, spec: TableSpec, run_id: str) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}/run={run_id}"
 
-    def current(self, spec: TableSpec) -> tuple[str, int] | None:
-        """(path, rows) of the published version of a table, or None."""
+    def current_tables(self) -> dict[str, tuple[str, int]]:
+        """(path, rows) of the published version of every table, by qualified name."""
         log = self._read_log("_published", _PUBLISHED_SCHEMA)
         if log is None:
-            return None
-        rows = log.where(F.col("tableName") == spec.qualified).orderBy(F.col("publishedAt").desc(), F.col("runId").desc()).limit(1).collect()
-        return (rows[0].path, rows[0].rows) if rows else None
+            return {}
+        newest = log.groupBy("tableName").agg(F.max_by(F.struct("path", "rows"), F.struct("publishedAt", "runId")).alias("last"))
+        return {r.tableName: (r.last.path, r.last.rows) for r in newest.collect()}
+
+    def current(self, spec: TableSpec) -> tuple[str, int] | None:
+        """(path, rows) of the published version of a table, or None."""
+        return self.current_tables().get(spec.qualified)
 
     def read(self, spec: TableSpec) -> DataFrame:
         found = self.current(spec)
@@ -107,12 +115,27 @@ class Warehouse:
         return self.spark.read.schema(spec.schema).parquet(found[0])
 
     def write(self, spec: TableSpec, df: DataFrame, run_id: str) -> int:
-        """Write a table of a run, conformed to its schema; returns the rows written."""
-        conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        """Write a table of a run, conformed to its schema; returns the rows written.
+
+        Columns that ``df`` lacks become NULL and columns the table lacks are left out.
+        """
+        present = set(df.columns)
+        conformed = df.select(
+            *[(F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+        )
         observed = Observation(f"rows_{spec.layer}_{spec.name}")
-        conformed.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(self.path(spec, run_id))
+        watched = conformed.observe(observed, F.count(F.lit(1)).alias("rows"), content_sum(conformed).alias("content"))
+        watched.write.mode("errorifexists").parquet(self.path(spec, run_id))
+        self._written[self.path(spec, run_id)] = int(observed.get["content"])
         return int(observed.get["rows"])
 
+    def discard(self, spec: TableSpec, run_id: str) -> None:
+        """Remove an intermediate table that this object wrote; anything else stays."""
+        path = self.path(spec, run_id)
+        if self._written.pop(path, None) is not None:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     def stored(self, spec: TableSpec, run_id: str) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(self.path(spec, run_id))
 
@@ -140,31 +163,29 @@ class Warehouse:
     ) -> RunResult:
         """Check the stored tables of a run and publish all of them or none.
 
-        Checks per table: the stored row count equals the built count; no NULL
-        in a required column; no repeated unique key (keys with a NULL never
-        collide); an empty table never replaces a non-empty published one,
-        unless the table may be empty. ``findings`` adds the job's own checks.
+        Checks per table: the stored rows are those that were built, by count and
+        by content; no NULL in a required column; no repeated unique key (keys with
+        a NULL never collide); an empty table never replaces a non-empty published
+        one, unless the table may be empty. ``findings`` adds the job's own checks.
         """
         result = RunResult(run_id, False, dict(built), findings=list(findings))
+        published = self.current_tables()
         for spec in specs:
             stored = self.stored(spec, run_id)
             name = spec.qualified
-            result.stored[name] = stored.count()
-            result.findings.append(Finding(name, "row_count", int(result.stored[name] != built[name])))
-            required = 0
-            if check_required and spec.required:
-                cond = F.lit(False)
-                for c in spec.required:
-                    cond = cond | F.col(c).isNull()
-                required = stored.where(cond).count()
-            result.findings.append(Finding(name, "required_fields", required))
-            dupes = 0
-            if check_keys and spec.key:
-                dupes = duplicate_keys(stored, list(spec.key)).count()
-            result.findings.append(Finding(name, "unique_key", dupes))
-            previous = self.current(spec)
-            emptied = int(not spec.may_be_empty and built[name] == 0 and previous is not None and previous[1] > 0)
-            result.findings.append(Finding(name, "not_emptied", emptied))
+            absent = missing_any(spec.required if check_required else ())
+            found = stored.agg(F.count(F.lit(1)).alias("rows"), content_sum(stored).alias("content"), F.count_if(absent).alias("absent")).first()
+            result.stored[name] = found.rows
+            written = self._written.get(self.path(spec, run_id), int(found.content))
+            dupes = duplicate_keys(stored, list(spec.key)).count() if check_keys and spec.key else 0
+            emptied = not spec.may_be_empty and built[name] == 0 and published.get(name, ("", 0))[1] > 0
+            result.findings += [
+                Finding(name, "row_count", int(found.rows != built[name])),
+                Finding(name, "content", int(int(found.content) != written)),
+                Finding(name, "required_fields", found.absent),
+                Finding(name, "unique_key", dupes),
+                Finding(name, "not_emptied", int(emptied)),
+            ]
         if all(f.failures == 0 for f in result.findings):
             self.publish(run_id, specs, result.stored)
             result.published = True

@@ -46,14 +46,6 @@ def item_digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def union_sources(*frames: DataFrame) -> DataFrame:
-    """Concatenate scans or pages, keeping duplicates; missing columns are NULL."""
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
 def capped_rows(df: DataFrame, n: int | None, order: list[str] | None = None) -> DataFrame:
     """At most ``n`` rows, the first ``n`` in ``order`` when given; all rows when ``n`` is None."""
     if n is None:
@@ -66,13 +58,12 @@ def capped_rows(df: DataFrame, n: int | None, order: list[str] | None = None) ->
 def segment_capped(df: DataFrame, n: int | None, segment: str = "scanSegment", segments: int = 5) -> DataFrame:
     """A debug read taking at most ``max(1, n // segments)`` rows per segment and ``n`` overall.
 
-    The per-segment cap is a windowed top-k over each segment, which Spark runs
-    with a partial group limit before the shuffle; the result can hold fewer
-    than ``n`` rows.  With ``n`` None the whole input is returned.
+    Any rows of a segment will do, so nothing is sorted by content: Spark keeps
+    the first rows of each segment within a task before the shuffle.  The result
+    can hold fewer than ``n`` rows.  With ``n`` None the whole input is returned.
     """
     if n is None:
         return df
     per_segment = max(1, n // segments)
-    w = Window.partitionBy(segment).orderBy(F.col("landedAt"), F.col("item"))
-    ranked = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= per_segment).drop("_rank")
-    return ranked.limit(n)
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(segment).orderBy("landedAt")))
+    return ranked.where(F.col("_rank") <= per_segment).drop("_rank").limit(n)
