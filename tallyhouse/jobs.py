@@ -9,6 +9,7 @@ purpose is to store a table write it to the warehouse (see
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -47,6 +48,7 @@ from tallyhouse.schemas import (
     RAW_VERIFICATIONS,
 )
 from tallyhouse.session import use_utc
+from tallyhouse.sinks.table_backup import column_profile, read_backup, write_backup
 from tallyhouse.sinks.warehouse import Warehouse, new_run_id
 from tallyhouse.sources.landed import capped_rows, read_items, read_source, segment_capped
 
@@ -364,6 +366,29 @@ def invoice_adjustments(spark: SparkSession, landing: str) -> DataFrame:
     return stored
 
 
+def import_backfill(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Import the documents that firms handed in afterwards, and show which monthly firm counts this changes.
+
+    The landing's demand items are loaded first.  Without a warehouse to import
+    into, a new one below the exports folder holds the result, as a preview.
+    """
+    wh = warehouse or Warehouse(spark, f"{_warehouse(spark).root}/exports/import_backfill/run={new_run_id()}")
+    src = Landing(spark, landing)
+    return LO.load_and_import(spark, LO.DemandSources.read(src.spark, landing), src.source("backfill_documents"), src.source("backfill_metadata"), wh)
+
+
+def backup_raw_tables(spark: SparkSession, landing: str) -> DataFrame:
+    """Back up the five raw tables as CSV files, restore them from the files, and profile what came back."""
+    names = {"cases": RAW_CASES, "metadata": RAW_METADATA, "templates": RAW_TEMPLATES, "audit": RAW_AUDIT, "verifications": RAW_VERIFICATIONS}
+    path = f"{_warehouse(spark).root}/exports/backup/run={new_run_id()}"
+    tables = [*stored_raw_tables(spark, landing), _verifications(spark, landing)]
+    profiles = []
+    for (name, spec), table in zip(names.items(), tables):
+        write_backup(table, f"{path}/{name}")
+        profiles.append(column_profile(read_backup(spark, f"{path}/{name}", spec.schema), name))
+    return functools.reduce(DataFrame.unionByName, profiles)
+
+
 DEIDENTIFY_SECRET = "TALLYHOUSE_DEIDENTIFY_SECRET"
 
 

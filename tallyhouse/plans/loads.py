@@ -20,6 +20,7 @@ from tallyhouse.operators.quality import duplicate_keys, missing_any, required_f
 from tallyhouse.plans import audit as AU
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import datasets as DS
+from tallyhouse.plans import imports as IM
 from tallyhouse.plans import metadata as ME
 from tallyhouse.plans import quarantine as QU
 from tallyhouse.plans import templates as TE
@@ -177,6 +178,22 @@ def ingest_verifications(
     return warehouse.stored(RAW_VERIFICATIONS, run_id), result
 
 
+DEMAND_DATASETS = [CURATED_UPLOADED, CURATED_ARCHIVED, ANALYTICS_SUMMARY]
+
+
+def write_demand_datasets(
+    cases: DataFrame, metadata: DataFrame, templates: DataFrame, audit: DataFrame, warehouse: Warehouse, run_id: str
+) -> dict[str, int]:
+    """Write the uploaded, archived and summary datasets of a run; returns the rows of each.
+
+    The summary is computed from the two stored datasets, so they are not recomputed.
+    """
+    built = {CURATED_UPLOADED.qualified: warehouse.write(CURATED_UPLOADED, DS.demands_uploaded(cases, metadata, templates), run_id)}
+    built[CURATED_ARCHIVED.qualified] = warehouse.write(CURATED_ARCHIVED, DS.demands_archived(cases, metadata, templates, audit), run_id)
+    summary = DS.demands_summary(warehouse.stored(CURATED_UPLOADED, run_id), warehouse.stored(CURATED_ARCHIVED, run_id))
+    return built | {ANALYTICS_SUMMARY.qualified: warehouse.write(ANALYTICS_SUMMARY, summary, run_id)}
+
+
 def refresh_views(
     spark: SparkSession,
     cases: DataFrame,
@@ -186,30 +203,27 @@ def refresh_views(
     verifications: DataFrame,
     warehouse: Warehouse,
 ) -> tuple[DataFrame, RunResult]:
-    """Recompute the four reporting datasets and publish them together, refusing on a repeated unique key.
-
-    The summary is computed from the stored uploaded and archived datasets of
-    the same run, so they are not recomputed.
-    """
+    """Recompute the four reporting datasets and publish them together, refusing on a repeated unique key."""
     run_id = warehouse.begin(REFRESH_VIEWS)
-    built = {}
-    built[CURATED_UPLOADED.qualified] = warehouse.write(CURATED_UPLOADED, DS.demands_uploaded(cases, metadata, templates), run_id)
-    built[CURATED_ARCHIVED.qualified] = warehouse.write(
-        CURATED_ARCHIVED, DS.demands_archived(cases, metadata, templates, audit), run_id
-    )
+    built = write_demand_datasets(cases, metadata, templates, audit, warehouse, run_id)
     built[CURATED_VERIFICATIONS.qualified] = warehouse.write(CURATED_VERIFICATIONS, verifications, run_id)
-    summary = DS.demands_summary(warehouse.stored(CURATED_UPLOADED, run_id), warehouse.stored(CURATED_ARCHIVED, run_id))
-    built[ANALYTICS_SUMMARY.qualified] = warehouse.write(ANALYTICS_SUMMARY, summary, run_id)
-    specs = [CURATED_UPLOADED, CURATED_ARCHIVED, CURATED_VERIFICATIONS, ANALYTICS_SUMMARY]
-    result = warehouse.finish(REFRESH_VIEWS, run_id, specs, built, check_required=False)
-    names = {
-        CURATED_UPLOADED.qualified: "demands_uploaded",
-        CURATED_ARCHIVED.qualified: "demands_archived",
-        CURATED_VERIFICATIONS.qualified: "curated_verifications",
-        ANALYTICS_SUMMARY.qualified: "demands_summary",
-    }
-    rows = [(names[s.qualified], built[s.qualified]) for s in specs]
-    return spark.createDataFrame(rows, "viewName string, rowCount bigint"), result
+    names = {spec: spec.name for spec in DEMAND_DATASETS} | {CURATED_VERIFICATIONS: "curated_verifications"}
+    result = warehouse.finish(REFRESH_VIEWS, run_id, list(names), built, check_required=False)
+    return spark.createDataFrame([(name, built[spec.qualified]) for spec, name in names.items()], "viewName string, rowCount bigint"), result
+
+
+def load_and_import(spark: SparkSession, sources: DemandSources, documents: DataFrame, metadata: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the demand items and their datasets, then import further items; returns the monthly firm counts these change."""
+    _, result = ingest_demands(spark, sources, warehouse)
+    if result.published:
+        run_id = warehouse.begin(REFRESH_VIEWS)
+        tables = (IM.with_imports(warehouse, RAW_CASES), IM.with_imports(warehouse, RAW_METADATA), warehouse.read(RAW_TEMPLATES), warehouse.read(RAW_AUDIT))
+        built = write_demand_datasets(*tables, warehouse, run_id)
+        result = warehouse.finish(REFRESH_VIEWS, run_id, DEMAND_DATASETS, built, check_required=False)
+    if not result.published:
+        raise RuntimeError(f"nothing imported, as the load before it was refused: {[f for f in result.findings if f.failures]}")
+    changes, _ = IM.import_items(warehouse, documents, metadata)
+    return changes
 
 
 def publish_dataset(warehouse: Warehouse, job: str, spec: TableSpec, df: DataFrame) -> tuple[DataFrame, RunResult]:
@@ -266,8 +280,8 @@ def daily_warehouse_run(spark: SparkSession, landing: str, warehouse: Warehouse,
         with_retries(
             lambda: refresh_views(
                 spark,
-                warehouse.read(RAW_CASES),
-                warehouse.read(RAW_METADATA),
+                IM.with_imports(warehouse, RAW_CASES),
+                IM.with_imports(warehouse, RAW_METADATA),
                 warehouse.read(RAW_TEMPLATES),
                 warehouse.read(RAW_AUDIT),
                 warehouse.read(RAW_VERIFICATIONS),

@@ -264,6 +264,23 @@ def _staged(name: str, rows: T.StructType, *more: T.StructField) -> TableSpec:
 
 STAGED_DOCUMENTS = _staged("documents", CASES, T.StructField("rejectedId", _S))
 STAGED_METADATA = _staged("metadata", METADATA, T.StructField("receipts", T.IntegerType()), T.StructField("archives", T.IntegerType()))
+_DIGEST = T.StructField("digest", _S)
+RAW_IMPORTED_CASES = TableSpec("raw", "imported_cases", T.StructType([_DIGEST, *CASES.fields]), key=("digest",), may_be_empty=True)
+RAW_IMPORTED_METADATA = TableSpec("raw", "imported_metadata", T.StructType([_DIGEST, *METADATA.fields]), key=("digest",), may_be_empty=True)
+RAW_IMPORT_REJECTS = TableSpec("raw", "import_rejects", RAW_REJECTED_ITEMS.schema, may_be_empty=True)
+ANALYTICS_IMPORT_CHANGES = TableSpec(
+    "analytics",
+    "import_changes",
+    T.StructType(
+        [
+            T.StructField("month", _S),
+            T.StructField("sendingFirm", _S),
+            *[T.StructField(c, T.LongType()) for c in ("uploadedBefore", "uploadedAfter", "archivedBefore", "archivedAfter")],
+        ]
+    ),
+    key=("month", "sendingFirm"),
+    may_be_empty=True,
+)
 ANALYTICS_ADJUSTMENTS = TableSpec(
     "analytics",
     "invoice_adjustments",
