@@ -27,7 +27,8 @@ FREQUENT_SHINGLES = 1 << 20
 MIN_FREQUENT = 32
 """A shingle in fewer documents never counts as frequent."""
 PROFILE_BITS = 256
-STAR_ROUNDS = 2
+PIVOTS = 2
+"""Members of each bucket that all its others are compared with first."""
 FILTER_BITS = 1 << 23
 
 _COUNT_AT = 1 << 22
@@ -79,20 +80,18 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     met = index.withColumn("members", F.count("*").over(signature)).withColumn("bucket", F.sum(F.xxhash64("node").bitwiseAND((1 << 40) - 1)).over(signature))
     buckets = checkpointed(met.filter("members > 1").select(F.xxhash64("bucket", "members").alias("bucket"), "node").distinct())
 
-    groups = checkpointed(buckets.select("node", F.col("node").alias("group")).distinct())
-    links = None
-    for star in range(STAR_ROUNDS + 1):
-        members = buckets.join(groups.join(nodes.drop("outline"), "node"), "node")
-        if star < STAR_ROUNDS:
-            sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node", F.lit(star))).alias("node"))
-            pivots = sizes.groupBy("bucket").agg(F.max_by("node", F.struct("size", "group")).alias("node"))
-            candidates = _meetings(members.join(pivots, ["bucket", "node"]), members, F.col("a.group") != F.col("b.group"))
-        else:
-            candidates = _meetings(members, members, F.col("a.group") < F.col("b.group"))
-        pairs = candidates.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        found = _verified(checkpointed(_alike(pairs, nodes)), texts)
-        links = checkpointed(found if links is None else links.unionByName(found))
-        groups = _groups(groups.select("node"), links)
+    members = buckets.join(nodes.drop("outline"), "node")
+    chosen = F.array_distinct(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)]))
+    pivots = members.groupBy("bucket").agg(chosen.alias("nodes")).select("bucket", F.explode("nodes").alias("node"))
+    near = _linked(_meetings(members.join(pivots, ["bucket", "node"]), members, F.col("a.node") != F.col("b.node")), nodes, texts)
+    groups = _groups(buckets.select("node").distinct(), near)
+    grouped = members.join(groups, "node")
+    apart = _linked(_meetings(grouped, grouped, F.col("a.group") < F.col("b.group")), nodes, texts)
+    ends = [groups.select(F.col("node").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab"]
+    bridges = apart.join(ends[0], "a").join(ends[1], "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+    joined = _groups(bridges.select(F.col("a").alias("node")).union(bridges.select("b")).distinct(), bridges)
+    joined = joined.select(F.col("node").alias("group"), F.col("group").alias("whole"))
+    groups = groups.join(joined, "group", "left").select("node", F.coalesce("whole", "group").alias("group"))
 
     named = described.join(groups, "node", "left").withColumn("group", F.coalesce("group", F.when(F.col("n") > 0, F.col("node"))))
     smallest = named.filter("n > 0").groupBy("group").agg(F.min("id").alias("smallest"))
@@ -100,6 +99,12 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return result.withColumnRenamed("id", id_column)
 
 
+def _linked(candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links among members that meet, each pair once."""
+    pairs = candidates.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    return checkpointed(_verified(checkpointed(_alike(pairs, nodes)), texts))
+
+
 def _parities(shingles: np.ndarray, bits: int) -> bytes:
     """For each of some bits, whether the shingles that fall on it are odd in number."""
     return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
@@ -154,10 +159,13 @@ def _indexer(frequent: np.ndarray):
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maybe = np.unpackbits(packed).astype(bool)
+        seen: set[int] = set()
         for _, sets in shingle_sets(batches):
-            signatures = [signatures_of(s, frequent, maybe) for s in sets]
-            nodes = np.repeat(np.array([set_key(s) for s in sets], np.int64), [len(x) for x in signatures])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(nodes)], ["signature", "node"])
+            new = {key: s for s in sets if (key := set_key(s)) not in seen}  # equal sets have equal signatures
+            seen.update(new)
+            signatures = [signatures_of(s, frequent, maybe) for s in new.values()]
+            nodes = np.repeat(np.array(list(new), np.int64), [len(x) for x in signatures])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *signatures]).view(np.int64)), pa.array(nodes)], ["signature", "node"])
 
     return index
 
