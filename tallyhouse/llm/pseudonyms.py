@@ -6,7 +6,8 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
-from ipaddress import ip_address
+from functools import cache
+from ipaddress import IPv6Address, ip_address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,15 +28,16 @@ _PATTERN = re.compile(
       | (?i:(?<=token)|(?<=secret)|(?<=passwd)|(?<=password)|(?<=key))["']?\s{0,3}[=:]\s{0,3}["']?(?=[^\W\d_]*\d)[0-9A-Za-z_+/-]{16,}={0,2})
   | (?P<iban>(?<!\w)[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
   | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))
-  | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
+  | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)|(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:){1,7}(?::?[0-9A-Fa-f]{1,4}){1,7}(?![\w:]))
   | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
   | (?P<date>(?<![\w./-])(?:\d{4}(?P<a>[./-])\d{1,2}(?P=a)\d{1,2}|\d{1,2}(?P<b>[./-])\d{1,2}(?P=b)\d{4})(?:(?=[Tt]\d)|(?![\w/-]|\.\d))
       | (?<!\w)(?:\d{1,2}(?:(?i:st|nd|rd|th))?(?:[ ]of)?[ /-]MONTH\.?,?[ /-]\d{4}|MONTH\.?[ -]\d{1,2}(?:(?i:st|nd|rd|th))?,?[ -]\d{4}|\d{4}[ /-]MONTH\.?[ /-]\d{1,2})(?:(?=[Tt]\d)|(?!\w)))
-  | (?P<phone>(?<![\w+])\+\d(?:[ ().-]{0,2}\d){7,14}(?!\w|[.-]\d)|(?<![\w+.-])(?<!\d[ ])(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\w]|[.-]\d))
+  | (?P<phone>(?<![\w+])\+\d(?:[ ().-]{0,2}\d){7,14}(?!\w|[.-]\d)|(?<![\w+.-])(?<!\d[ ])(?:\(\d{2,5}\)[ .-]?|0\d{1,4}[ .-]|\d{2,4}[.-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\w]|[.-]\d)
+      |(?i:(?<=phone)|(?<=mobile)|(?<=call)|(?<=tel)|(?<=fax))\.?:?[ ]{1,3}\d(?:[ .-]?\d){8,13}(?!\w|[.-]\d))
     """.replace("MONTH", _MONTH),
     re.VERBOSE,
 )
-_SUSPECT = re.compile(r"[0-9@]")
+_SUSPECT = re.compile(r"[\d@]")
 
 
 def pseudonymised(docs: DataFrame, key: bytes, text_column: str = "text") -> DataFrame:
@@ -68,7 +70,21 @@ def pseudonymised(docs: DataFrame, key: bytes, text_column: str = "text") -> Dat
 def pseudonymise(text: str, key: bytes, counts: Counter[str] | None = None) -> str:
     """A text with its personal data replaced; counts receives how many values of each kind there were."""
 
+    # All scripts' digits are read as 0 to 9 and written back in their own script.
+    others = {ord(x): str(int(x)) for x in set(text) if x.isdecimal() and x > "9"} if not text.isascii() else {}
+    plain = text.translate(others)
+
     def replace(match: re.Match) -> str:
+        new = replace_plain(match)
+        old = text[match.start() : match.end()]
+        if new == match[0]:
+            return old
+        if old == match[0]:
+            return new
+        zero = next(ord(x) - int(x) for x in old if ord(x) in others)
+        return "".join(chr(zero + int(x)) if "0" <= x <= "9" else x for x in new)
+
+    def replace_plain(match: re.Match) -> str:
         kind = match.lastgroup if match.lastgroup in _REPLACE else next(k for k in KINDS if match[k])
         new = _REPLACE[kind](match[0], key + kind.encode())
         if new is None:
@@ -77,12 +93,27 @@ def pseudonymise(text: str, key: bytes, counts: Counter[str] | None = None) -> s
             counts[kind] += 1
         return new
 
-    return _PATTERN.sub(replace, text)
+    if not others:
+        return _PATTERN.sub(replace_plain, text)
+    out, at = [], 0
+    for match in _PATTERN.finditer(plain):
+        out += [text[at : match.start()], replace(match)]
+        at = match.end()
+    return "".join([*out, text[at:]])
+
+
+@cache
+def _other_letters(block: int, lower: bool, upper: bool) -> str:
+    """The letters among 64 characters of another alphabet that are written alike."""
+    return "".join(x for x in map(chr, range(64 * block, 64 * block + 64)) if x.isalpha() and (x.islower(), x.isupper()) == (lower, upper))
 
 
 def _classes(text: str) -> list[str]:
     lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-    return [next((c for c in (lower, upper, digits) if x in c), "") for x in text]
+    return [
+        next((c for c in (lower, upper, digits) if x in c), "") if x.isascii() or not x.isalpha() else _other_letters(ord(x) // 64, x.islower(), x.isupper())
+        for x in text
+    ]
 
 
 def _characters(text: str, key: bytes, alphabet: str = "") -> str:
@@ -151,6 +182,11 @@ def _iban(text: str, key: bytes) -> str | None:
 
 
 def _ip(text: str, key: bytes) -> str | None:
+    if ":" in text:
+        try:
+            return str(IPv6Address(permute(int(IPv6Address(text)), 1 << 128, key)))
+        except ValueError:
+            return None
     parts = [int(x) for x in text.split(".")]
     if max(parts) > 255:
         return None
