@@ -46,6 +46,7 @@ from tallyhouse.schemas import (
     RAW_METADATA_CURRENT,
     RAW_TEMPLATES,
     RAW_VERIFICATIONS,
+    TableSpec,
 )
 from tallyhouse.session import use_utc
 from tallyhouse.sinks.table_backup import column_profile, read_backup, write_backup
@@ -115,6 +116,36 @@ def build_audit(spark: SparkSession, landing: str) -> DataFrame:
     return Landing(spark, landing).audit()
 
 
+def _stored(spark: SparkSession, spec: TableSpec, df: DataFrame) -> DataFrame:
+    """Store one raw table as a run of its own; only the loads publish raw tables, all of them together."""
+    wh = _warehouse(spark)
+    run_id = new_run_id()
+    wh.write(spec, df, run_id)
+    return wh.stored(spec, run_id)
+
+
+def build_cases_stored(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw cases table, written and read back."""
+    return _stored(spark, RAW_CASES, build_cases(spark, landing))
+
+
+def build_metadata_stored(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw metadata table, written and read back."""
+    return _stored(spark, RAW_METADATA, build_metadata(spark, landing))
+
+
+def build_templates_stored(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw templates table, written and read back; incomplete rows are kept, with a warning."""
+    stored = _stored(spark, RAW_TEMPLATES, build_templates(spark, landing))
+    LO.warn_incomplete_templates(stored)
+    return stored
+
+
+def build_audit_stored(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw audit table, written and read back."""
+    return _stored(spark, RAW_AUDIT, build_audit(spark, landing))
+
+
 def document_status_times(spark: SparkSession, landing: str) -> DataFrame:
     """Per metadata item and status, the time the status was last recorded."""
     return ME.document_status_times(Landing(spark, landing).source("demand_metadata"))

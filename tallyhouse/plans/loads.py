@@ -77,6 +77,14 @@ class DemandSources:
         return DemandSources(*(df.where(cond) for df in (self.documents, self.metadata, self.templates, self.audit)))
 
 
+def warn_incomplete_templates(templates: DataFrame) -> int:
+    """Log how many template rows lack a required column, and return it."""
+    count = templates.where(missing_any(RAW_TEMPLATES.required)).count()
+    if count:
+        log.warning("%d template rows lack one of %s", count, ", ".join(RAW_TEMPLATES.required))
+    return count
+
+
 def store_raw_tables(sources: DemandSources, warehouse: Warehouse, run_id: str) -> tuple[dict[str, int], dict[str, int]]:
     """Parse each source once and write the raw tables, the rejected items and the metrics of a run.
 
@@ -109,7 +117,7 @@ def store_raw_tables(sources: DemandSources, warehouse: Warehouse, run_id: str)
         "metadata_receipt_entries": histories.receipts,
         "metadata_archive_entries": histories.archives,
         "templates_rows": built["raw.templates"],
-        "templates_incomplete": warehouse.stored(RAW_TEMPLATES, run_id).where(missing_any(RAW_TEMPLATES.required)).count(),
+        "templates_incomplete": warn_incomplete_templates(warehouse.stored(RAW_TEMPLATES, run_id)),
         "audit_rows": built["raw.audit"],
         "audit_missing_payload": no_payload.get["rows"],
     }
@@ -117,8 +125,6 @@ def store_raw_tables(sources: DemandSources, warehouse: Warehouse, run_id: str)
     built[RAW_LOAD_METRICS.qualified] = warehouse.write(RAW_LOAD_METRICS, rows, run_id)
     warehouse.discard(STAGED_DOCUMENTS, run_id)
     warehouse.discard(STAGED_METADATA, run_id)
-    if metrics["templates_incomplete"]:
-        log.warning("%d template rows lack one of %s", metrics["templates_incomplete"], ", ".join(RAW_TEMPLATES.required))
     return built, metrics
 
 
