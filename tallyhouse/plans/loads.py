@@ -159,11 +159,12 @@ def quarantine_demand_load(spark: SparkSession, sources: DemandSources, warehous
 def resume_ingest_demands(spark: SparkSession, sources: DemandSources, warehouse: Warehouse) -> tuple[DataFrame, RunResult]:
     """Restart the demand load after an interruption.
 
-    An unfinished run (started, never published or refused) is marked
+    A dead run (started, without an outcome, its lease run out) is marked
     abandoned; its partial folders were never published, so readers never saw
-    them.  The load then runs again from the sources as a new run.
+    them.  A load that is still running is left alone.  The load then runs again
+    from the sources as a new run.
     """
-    for run_id in warehouse.unfinished_runs(INGEST_DEMANDS):
+    for run_id in warehouse.dead_runs(INGEST_DEMANDS):
         log.warning("abandoning unfinished demand ingest run %s", run_id)
         warehouse.log_run(run_id, INGEST_DEMANDS, "abandoned")
     return ingest_demands(spark, sources, warehouse)

@@ -255,13 +255,26 @@ def page_accounts(report_rows: DataFrame, fields: DataFrame) -> DataFrame:
     return landed.join(used, page, "left").select(*page, "rowsLanded", loaded.alias("loaded"), replaced.alias("replaced"), "withoutId")
 
 
+def canonical_record(record: Column) -> Column:
+    """A record as text that is equal for equal content: keys in order, and numbers by value, so 100 equals 1e2."""
+
+    def entry(_: Column, field: Column) -> Column:
+        value = V.at(field, "$.value")
+        exact = F.try_variant_get(value, "$", "decimal(38,10)").cast("string")
+        number = F.concat_ws("|", exact, F.try_variant_get(value, "$", "double").cast("string"))
+        return F.when(V.is_number(value), number).otherwise(F.to_json(field))
+
+    fields = F.try_variant_get(record, "$", "map<string,variant>")
+    return F.coalesce(F.to_json(F.transform_values(fields, entry)), F.to_json(record))
+
+
 def report_repeats(report_rows: DataFrame, fields: DataFrame) -> DataFrame:
     """Requests found in two or more report rows: rows, distinct parsed records and distinct pages."""
     request = request_id(_request_field(fields))
     keyed = report_rows.select(
         request.alias("requestId"),
         "pageNo",
-        F.to_json(V.parse(F.col("record"))).alias("_canonical"),
+        canonical_record(V.parse(F.col("record"))).alias("_canonical"),
     ).where(F.col("requestId").isNotNull())
     grouped = keyed.groupBy("requestId").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -7,14 +7,17 @@ one-file write to a new folder; readers resolve each table to the newest logged
 tables therefore becomes visible together or not at all, a failed or
 interrupted run leaves the previous tables readable, and a rerun simply
 writes a new run.  A run log ``<root>/_runs`` records when runs start and how
-they end, so an unfinished run can be detected.  Jobs may publish at the same
+they end, so an unfinished run can be detected; leases in ``<root>/_leases`` tell
+running ones from dead ones.  Jobs may publish at the same
 time: the table published last is the current one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -26,6 +29,8 @@ from tallyhouse.schemas import TableSpec
 from tallyhouse.session import warehouse_root
 
 _PUBLISHED_SCHEMA = "runId string, tableName string, path string, rows bigint, publishedAt timestamp"
+LEASE_SECONDS = 120
+"""A run whose lease is older than this is dead; live runs renew theirs four times as often."""
 _RUNS_SCHEMA = "runId string, job string, status string, at timestamp"
 
 
@@ -57,6 +62,25 @@ def content_sum(df: DataFrame) -> Column:
     return F.coalesce(F.sum(F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(20,0)")), F.lit(0))
 
 
+class _Lease:
+    """Renews a run's lease file from a thread of its own until it is stopped or the process ends."""
+
+    def __init__(self, renew: Callable[[], None], seconds: float) -> None:
+        self._ended = threading.Event()
+        renew()
+
+        def keep() -> None:
+            while not self._ended.wait(seconds):
+                renew()
+
+        self._thread = threading.Thread(target=keep, daemon=True)
+        self._thread.start()
+
+    def stop(self) -> None:
+        self._ended.set()
+        self._thread.join()
+
+
 class Warehouse:
     """Published tables under one root folder (by default from the session's settings)."""
 
@@ -65,6 +89,7 @@ class Warehouse:
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self._written: dict[str, int] = {}
         """Folders this object has written, and the content sum of each."""
+        self._leases: dict[str, _Lease] = {}
 
     # logs -------------------------------------------------------------------
     def _append(self, folder: str, rows: list[tuple], schema: str) -> None:
@@ -80,6 +105,9 @@ class Warehouse:
             return None
 
     def log_run(self, run_id: str, job: str, status: str) -> None:
+        """Record that a run started or how it ended; its end also ends its lease."""
+        if status != "started":
+            self.release(run_id)
         self._append("_runs", [(run_id, job, status, dt.datetime.now(dt.timezone.utc))], _RUNS_SCHEMA)
 
     def unfinished_runs(self, job: str) -> list[str]:
@@ -92,6 +120,45 @@ class Warehouse:
         ended = mine.where(F.col("status") != "started").select("runId")
         return sorted(r.runId for r in started.join(ended, "runId", "left_anti").collect())
 
+    # leases -----------------------------------------------------------------
+    def _files(self, name: str):
+        """The file system of a lease file, and its path."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_leases/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _renew(self, name: str) -> None:
+        files, path = self._files(name)
+        files.create(path, True).close()
+
+    def release(self, run_id: str) -> None:
+        """End the lease of a run that this object started."""
+        lease = self._leases.pop(run_id, None)
+        if lease is not None:
+            lease.stop()
+            files, path = self._files(run_id)
+            files.delete(path, False)
+
+    def dead_runs(self, job: str) -> list[str]:
+        """Unfinished runs of ``job`` whose lease has run out, so that nothing works on them any more.
+
+        Both times compared come from the store that holds the leases, so clocks
+        of different machines don't matter.
+        """
+        runs = self.unfinished_runs(job)
+        if not runs:
+            return []
+        probe = f"probe-{new_run_id()}"
+        self._renew(probe)
+        files, path = self._files(probe)
+        now = files.getFileStatus(path).getModificationTime()
+        files.delete(path, False)
+
+        def alive(run_id: str) -> bool:
+            _, lease = self._files(run_id)
+            return files.exists(lease) and now - files.getFileStatus(lease).getModificationTime() < 1000 * LEASE_SECONDS
+
+        return [run_id for run_id in runs if not alive(run_id)]
+
     # tables -----------------------------------------------------------------
     def path(self, spec: TableSpec, run_id: str) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}/run={run_id}"
@@ -146,8 +213,9 @@ class Warehouse:
 
     # the whole cycle --------------------------------------------------------
     def begin(self, job: str) -> str:
-        """Start a run of ``job``: a fresh run id, logged as started."""
+        """Start a run of ``job``: a fresh run id, logged as started, with a lease that shows it is alive."""
         run_id = new_run_id()
+        self._leases[run_id] = _Lease(lambda: self._renew(run_id), LEASE_SECONDS / 4)
         self.log_run(run_id, job, "started")
         return run_id
 

@@ -78,3 +78,13 @@ def test_page_accounts(spark):
     found = VE.page_accounts(rows, fields).collect()
     assert {(r.fetchedAt, r.pageNo): (r.rowsLanded, r.loaded, r.replaced, r.withoutId) for r in found} == {(DAY, 0): (4, 1, 2, 1), (late, 0): (1, 1, 0, 0), (late, 1): (2, 0, 0, 2)}
     assert VE.distinct_requests(rows, fields) == 2
+
+
+def test_repeats_compare_numbers_by_value(spark):
+    record = lambda value, other: '{"36": {"value": %s}, "7": {"value": %s}}' % (value, other)
+    swapped = '{"7": {"value": 100.0}, "36": {"value": "1"}}'
+    rows = [record(1, '100'), record(1, '1e2'), record(2, '"a"'), record(2, '"b"'), record(3, '0.1'), record(3, '0.10000000000000001'), record(3, '12345678901234567890'), record(3, '12345678901234567891'), record('"1"', "100"), swapped]
+    rows = spark.createDataFrame([(DAY, k, 0, x) for k, x in enumerate(rows)], "fetchedAt timestamp, pageNo int, rowNo int, record string")
+    fields = spark.createDataFrame([(36, "Request Id", "recordid")], "id bigint, label string, fieldType string")
+    found = {r.requestId: (r.rows, r.distinctRecords) for r in VE.report_repeats(rows, fields).collect()}
+    assert found == {1: (4, 2), 2: (2, 2), 3: (4, 3)}

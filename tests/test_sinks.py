@@ -1,8 +1,10 @@
 """Publishing and export: a refused run leaves the previous snapshot; CSV keeps NULL apart from ''."""
 
 import tempfile
+import time
 
 from tallyhouse.schemas import TEMPLATES, TableSpec
+from tallyhouse.sinks import warehouse
 from tallyhouse.sinks.csv_export import read_csv, write_csv
 from tallyhouse.sinks.warehouse import Warehouse
 
@@ -29,6 +31,19 @@ def test_unfinished_run_is_detected(spark, fresh_warehouse):
     assert wh.unfinished_runs("load") == []
 
 
+def test_only_dead_runs_are_resumed(spark, fresh_warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse, "LEASE_SECONDS", 2)
+    running, resuming = Warehouse(spark), Warehouse(spark)
+    alive, dead, stuck = (running.begin("load") for _ in range(3))
+    running.release(dead)
+    running._leases[stuck].stop()  # its lease file stays, but nothing renews it
+    time.sleep(2.5)
+    assert resuming.unfinished_runs("load") == [alive, dead, stuck]
+    assert resuming.dead_runs("load") == [dead, stuck]
+    running.log_run(alive, "load", "published")
+    assert resuming.unfinished_runs("load") == [dead, stuck]
+
+
 def test_csv_round_trip(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     # Made-up rows: NULL, empty text, a comma, a quote, a line break and padding.
