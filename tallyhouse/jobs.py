@@ -35,20 +35,20 @@ from tallyhouse.schemas import (
     ANALYTICS_DEIDENTIFIED,
     ANALYTICS_SUMMARY,
     CURATED_ARCHIVED,
-    CURATED_FIRM_HISTORY,
     CURATED_UPLOADED,
     CURATED_VERIFICATIONS,
     RAW_AUDIT,
-    RAW_CASE_VERSIONS,
     RAW_CASES,
+    RAW_CASE_VERSIONS,
     RAW_LOAD_METRICS,
     RAW_METADATA,
     RAW_METADATA_CURRENT,
     RAW_TEMPLATES,
     RAW_VERIFICATIONS,
+    STAGED_UPLOADED,
     TableSpec,
 )
-from tallyhouse.session import use_utc
+from tallyhouse.session import checkpointed, use_utc
 from tallyhouse.sinks.table_backup import column_profile, read_backup, write_backup
 from tallyhouse.sinks.warehouse import Warehouse, new_run_id
 from tallyhouse.sources.landed import capped_rows, read_items, read_source, segment_capped
@@ -365,12 +365,17 @@ def duplicate_key_findings(spark: SparkSession, landing: str) -> DataFrame:
 # Cut-over point of the earlier snapshot compared by refresh_diff.
 DIFF_CUTOVER = "2025-01-01 00:00:00"
 
+# Buckets of tables that are updated by key; so many that one holds a few hundred MB.
+KEY_BUCKETS = 64
+
 
 def refresh_diff(spark: SparkSession, landing: str, cutover: str = DIFF_CUTOVER) -> DataFrame:
     """Documents inserted, deleted or changed between the uploaded dataset as of ``cutover`` and now.
 
     The earlier snapshot is computed from the source rows landed before the
-    cut-over and stored without being published; the stored dataset is then updated with only the changed keys.
+    cut-over and stored in buckets of documents, without being published. Then
+    only the buckets with a changed document are rewritten, and the result is
+    published as the current dataset.
     """
     spark = use_utc(spark)
     sources = LO.DemandSources.read(spark, landing)
@@ -381,11 +386,13 @@ def refresh_diff(spark: SparkSession, landing: str, cutover: str = DIFF_CUTOVER)
 
     wh = _warehouse(spark)
     earlier = new_run_id()
-    wh.write(CURATED_UPLOADED, uploaded(before), earlier)
-    old_stored = wh.stored(CURATED_UPLOADED, earlier)
-    new = uploaded(sources)
-    diff = LO.refresh_diff(old_stored, new)
-    LO.publish_dataset(wh, "demands_uploaded", CURATED_UPLOADED, LO.apply_diff(old_stored, new, diff, list(CURATED_UPLOADED.key)))
+    wh.write(CURATED_UPLOADED, uploaded(before), earlier, KEY_BUCKETS)
+    now = new_run_id()
+    wh.write(STAGED_UPLOADED, uploaded(sources), now)
+    new = wh.stored(STAGED_UPLOADED, now)
+    diff = checkpointed(LO.refresh_diff(wh.stored(CURATED_UPLOADED, earlier), new))
+    LO.apply_diff(wh, earlier, KEY_BUCKETS, new, diff)
+    wh.discard(STAGED_UPLOADED, now)
     return diff
 
 
@@ -599,10 +606,15 @@ def template_version_history(spark: SparkSession, landing: str) -> DataFrame:
 # Keyed merges and history ---------------------------------------------------
 
 
-def _merge_and_publish(spark: SparkSession, landing: str, job: str, spec, updates: DataFrame) -> DataFrame:
-    """Merge updates into the table kept for this landing folder; each landing has tables of its own."""
+def _own_warehouse(spark: SparkSession, landing: str) -> Warehouse:
+    """The tables that are kept for this landing folder alone."""
     root = _warehouse(spark).root
-    wh = Warehouse(spark, f"{root}/landings/{hashlib.sha256(landing.rstrip('/').encode()).hexdigest()[:16]}")
+    return Warehouse(spark, f"{root}/landings/{hashlib.sha256(landing.rstrip('/').encode()).hexdigest()[:16]}")
+
+
+def _merge_and_publish(spark: SparkSession, landing: str, job: str, spec, updates: DataFrame) -> DataFrame:
+    """Merge updates into the table kept for this landing folder."""
+    wh = _own_warehouse(spark, landing)
     try:
         stored = wh.read(spec)
     except LookupError:
@@ -635,7 +647,8 @@ def upsert_verifications(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def cases_firm_history(spark: SparkSession, landing: str) -> DataFrame:
-    """Periods of consecutive versions per document sent by the same firm, stored as a history table."""
-    history = HI.cases_firm_history(Landing(spark, landing).cases())
-    out, _ = LO.publish_dataset(_warehouse(spark), "cases_firm_history", CURATED_FIRM_HISTORY, history)
-    return out
+    """Periods of consecutive versions per document sent by the same firm, kept as a history table.
+
+    Versions that landed since the last call are spliced into the stored periods.
+    """
+    return HI.maintain_firm_history(_own_warehouse(spark, landing), Landing(spark, landing).cases(), KEY_BUCKETS)

@@ -11,7 +11,9 @@ from tallyhouse.operators.periods import change_periods
 from tallyhouse.plans import cases as CA
 from tallyhouse.plans import metadata as ME
 from tallyhouse.plans.templates import client_level
-from tallyhouse.schemas import CASES, METADATA
+from tallyhouse.schemas import CASES, CURATED_FIRM_HISTORY, METADATA, RAW_SENDER_VERSIONS
+from tallyhouse.session import checkpointed
+from tallyhouse.sinks.warehouse import Buckets, KeyChange, Warehouse
 from tallyhouse.functions import variant as V
 from tallyhouse.sources.landed import item_digest
 
@@ -50,12 +52,15 @@ def latest_metadata_by_document(metadata: DataFrame) -> DataFrame:
     return best.select(*METADATA.fieldNames())
 
 
-def cases_firm_history(raw_cases: DataFrame) -> DataFrame:
+def _sender_versions(rows: DataFrame) -> DataFrame:
+    """One row per document and version, with the firm that sent it."""
+    best = latest_by(rows, ["documentId", "version"], [F.col("sendingFirm"), F.col("matterName"), F.col("customerId")])
+    return best.select(*RAW_SENDER_VERSIONS.schema.fieldNames())
+
+
+def firm_periods(versions: DataFrame) -> DataFrame:
     """Periods of consecutive versions of each document sent by the same firm."""
-    per_version = latest_by(
-        raw_cases, ["documentId", "version"], [F.col("sendingFirm"), F.col("matterName"), F.col("customerId")]
-    ).select("documentId", "version", "sendingFirm")
-    periods = change_periods(per_version, "documentId", "version", "sendingFirm")
+    periods = change_periods(versions, "documentId", "version", "sendingFirm")
     return periods.select(
         "documentId",
         "sendingFirm",
@@ -65,6 +70,29 @@ def cases_firm_history(raw_cases: DataFrame) -> DataFrame:
     )
 
 
+def maintain_firm_history(warehouse: Warehouse, cases: DataFrame, buckets: int) -> DataFrame:
+    """Splice the versions in ``cases`` into the stored periods and return the whole history.
+
+    ``cases`` may hold all landed versions or only new ones, in any order: a version
+    that lands late splits or joins the periods around it. Only documents with a
+    version that is new or differs are computed again, and only their buckets are
+    rewritten. Versions and periods are published together.
+    """
+    tables = [RAW_SENDER_VERSIONS, CURATED_FIRM_HISTORY]
+    stored = [warehouse.current_buckets(spec) or Buckets(buckets) for spec in tables]
+    known = warehouse.read(RAW_SENDER_VERSIONS) if stored[0].parts else cases.sparkSession.createDataFrame([], RAW_SENDER_VERSIONS.schema)
+    landed = checkpointed(_sender_versions(cases.select(*RAW_SENDER_VERSIONS.schema.fieldNames())))
+    changed = checkpointed(landed.exceptAll(known).select("documentId").distinct())
+    of_changed = lambda rows: rows.join(changed.withColumnRenamed("documentId", "_id"), F.col("documentId").eqNullSafe(F.col("_id")), "left_semi")
+    versions = checkpointed(_sender_versions(of_changed(known).unionByName(of_changed(landed))))
+    new = [versions, firm_periods(versions)]
+    changes = [KeyChange(spec, old, changed, rows) for spec, old, rows in zip(tables, stored, new)]
+    result = warehouse.replace_keys("cases_firm_history", changes, check_required=False)
+    if result is not None and not result.published:
+        raise ValueError(f"firm history not published: {[f for f in result.findings if f.failures]}")
+    return warehouse.read(CURATED_FIRM_HISTORY) if result or stored[1].parts else firm_periods(versions)
+
+
 def template_version_history(raw_templates: DataFrame) -> DataFrame:
     """Periods of consecutive versions of each template with an equal name, and where its client-level flag changed.
 

@@ -43,7 +43,7 @@ from tallyhouse.schemas import (
     TableSpec,
 )
 from tallyhouse.sinks.csv_export import read_csv, write_csv
-from tallyhouse.sinks.warehouse import Finding, RunResult, Warehouse
+from tallyhouse.sinks.warehouse import Buckets, Finding, KeyChange, RunResult, Warehouse
 from tallyhouse.sources.landed import read_items, read_source
 
 log = logging.getLogger(__name__)
@@ -364,17 +364,20 @@ def refresh_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return keyed_diff(old, new, list(CURATED_UPLOADED.key))
 
 
-def apply_diff(stored: DataFrame, new: DataFrame, diff: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored dataset with only the changed keys replaced: deleted and changed rows leave, inserted and changed rows enter."""
-    touched = diff.select(*keys).dropDuplicates()
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    kept = stored.where(~null_key).join(touched.where(~null_key), keys, "left_anti")
-    entering = new.where(~null_key).join(
-        diff.where(F.col("change").isin("inserted", "changed") & ~null_key).select(*keys).dropDuplicates(), keys, "left_semi"
-    )
-    return kept.unionByName(entering).unionByName(new.where(null_key)).select(*new.columns)
+def apply_diff(warehouse: Warehouse, earlier: str, buckets: int, new: DataFrame, diff: DataFrame) -> None:
+    """Publish the uploaded-demands dataset of run ``earlier``, brought up to date.
+
+    Only buckets with a document in ``diff`` are rewritten.
+    """
+    stored = warehouse.stored_buckets(CURATED_UPLOADED, earlier, buckets)
+    changed = diff.select(CURATED_UPLOADED.key[0]).distinct()
+    change = KeyChange(CURATED_UPLOADED, stored, changed, new)
+    result = warehouse.replace_keys("demands_uploaded", [change], check_required=False)
+    if result is None:  # the earlier dataset is still right
+        name = CURATED_UPLOADED.qualified
+        warehouse.publish(earlier, [CURATED_UPLOADED], {name: stored.rows}, {name: Buckets(buckets)})
+    elif not result.published:
+        log.warning("uploaded demands not published: %s", [f for f in result.findings if f.failures])
 
 
 def export_csv(spark: SparkSession, uploaded: DataFrame, path: str) -> DataFrame:

@@ -215,6 +215,7 @@ RAW_VERIFICATIONS = TableSpec("raw", "verifications", VERIFICATIONS, key=("reque
 CURATED_UPLOADED = TableSpec(
     "curated", "demands_uploaded", DEMANDS_UPLOADED, key=("precedentDocumentId", "demandUploadedDate")
 )
+STAGED_UPLOADED = TableSpec("staging", "demands_uploaded", DEMANDS_UPLOADED)
 CURATED_ARCHIVED = TableSpec(
     "curated", "demands_archived", DEMANDS_ARCHIVED, key=("precedentDocumentId", "demandArchivedDate")
 )
@@ -307,6 +308,12 @@ ANALYTICS_DEIDENTIFIED = TableSpec(
 )
 RAW_CASE_VERSIONS = TableSpec("raw", "case_versions", CASES, key=("documentId", "version"))
 RAW_METADATA_CURRENT = TableSpec("raw", "metadata_current", METADATA, key=("documentId",))
+RAW_SENDER_VERSIONS = TableSpec(
+    "raw",
+    "sender_versions",
+    T.StructType([CASES[c] for c in ("documentId", "version", "sendingFirm", "matterName", "customerId")]),
+    key=("documentId", "version"),
+)
 CURATED_FIRM_HISTORY = TableSpec(
     "curated",
     "cases_firm_history",

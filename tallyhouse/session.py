@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.tallyhouse.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -50,6 +50,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or target
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Store a frame in the shared checkpoint folder, so that later steps don't compute it again."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def local_session(app: str = "tallyhouse", cores: int | str = "*", **conf: str) -> SparkSession:
     """A local session with the settings the jobs expect, for development runs."""
     builder = (

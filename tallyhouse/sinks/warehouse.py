@@ -10,6 +10,10 @@ writes a new run.  A run log ``<root>/_runs`` records when runs start and how
 they end, so an unfinished run can be detected; leases in ``<root>/_leases`` tell
 running ones from dead ones.  Jobs may publish at the same
 time: the table published last is the current one.
+
+A table may be stored in buckets of its leading key column.  A change to some
+keys (``replace_keys``) then writes only the buckets that hold them; the log
+entry of the new version names the folder of every bucket, old or new.
 """
 
 from __future__ import annotations
@@ -21,14 +25,17 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import duplicate_keys, missing_any
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import warehouse_root
 
-_PUBLISHED_SCHEMA = "runId string, tableName string, path string, rows bigint, publishedAt timestamp"
+_PUBLISHED_SCHEMA = (
+    "runId string, tableName string, path string, rows bigint, publishedAt timestamp, "
+    "buckets int, parts array<struct<bucket: int, path: string, rows: bigint>>"
+)
 LEASE_SECONDS = 120
 """A run whose lease is older than this is dead; live runs renew theirs four times as often."""
 _RUNS_SCHEMA = "runId string, job string, status string, at timestamp"
@@ -41,6 +48,21 @@ class Finding:
     failures: int
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """The stored buckets of a table: how many its keys are spread over, and (path, rows) of each that has rows."""
+
+    count: int
+    parts: dict[int, tuple[str, int]] = field(default_factory=dict)
+
+    def without(self, numbers: list[int]) -> Buckets:
+        return Buckets(self.count, {n: part for n, part in self.parts.items() if n not in numbers})
+
+    @property
+    def rows(self) -> int:
+        return sum(rows for _, rows in self.parts.values())
+
+
 @dataclass
 class RunResult:
     run_id: str
@@ -62,6 +84,11 @@ def content_sum(df: DataFrame) -> Column:
     return F.coalesce(F.sum(F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(20,0)")), F.lit(0))
 
 
+def _bucket(spec: TableSpec, count: int) -> Column:
+    """The bucket of a row, by its leading key column; NULL keys share one."""
+    return F.pmod(F.xxhash64(F.col(spec.key[0])), F.lit(count)).cast("int")
+
+
 class _Lease:
     """Renews a run's lease file from a thread of its own until it is stopped or the process ends."""
 
@@ -163,36 +190,59 @@ class Warehouse:
     def path(self, spec: TableSpec, run_id: str) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}/run={run_id}"
 
-    def current_tables(self) -> dict[str, tuple[str, int]]:
-        """(path, rows) of the published version of every table, by qualified name."""
+    def _current(self) -> dict[str, Row]:
+        """The log entry of the published version of every table, by qualified name."""
         log = self._read_log("_published", _PUBLISHED_SCHEMA)
         if log is None:
             return {}
-        newest = log.groupBy("tableName").agg(F.max_by(F.struct("path", "rows"), F.struct("publishedAt", "runId")).alias("last"))
-        return {r.tableName: (r.last.path, r.last.rows) for r in newest.collect()}
+        newest = log.groupBy("tableName").agg(F.max_by(F.struct("path", "rows", "buckets", "parts"), F.struct("publishedAt", "runId")).alias("last"))
+        return {r.tableName: r.last for r in newest.collect()}
+
+    def current_tables(self) -> dict[str, tuple[str, int]]:
+        """(path of the last run, rows) of the published version of every table, by qualified name."""
+        return {name: (entry.path, entry.rows) for name, entry in self._current().items()}
 
     def current(self, spec: TableSpec) -> tuple[str, int] | None:
-        """(path, rows) of the published version of a table, or None."""
+        """(path of the last run, rows) of the published version of a table, or None."""
         return self.current_tables().get(spec.qualified)
 
+    def current_buckets(self, spec: TableSpec) -> Buckets | None:
+        """The buckets of a table's published version, or None if it has none."""
+        entry = self._current().get(spec.qualified)
+        if entry is None or entry.buckets is None:
+            return None
+        return Buckets(entry.buckets, {p.bucket: (p.path, p.rows) for p in entry.parts})
+
     def read(self, spec: TableSpec) -> DataFrame:
-        found = self.current(spec)
-        if found is None:
+        entry = self._current().get(spec.qualified)
+        if entry is None:
             raise LookupError(f"{spec.qualified} has not been published")
-        return self.spark.read.schema(spec.schema).parquet(found[0])
+        paths = [entry.path] if entry.buckets is None else [p.path for p in entry.parts]
+        return self._read_parts(spec, paths)
+
+    def _read_parts(self, spec: TableSpec, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(*paths).select(*spec.schema.fieldNames())
 
-    def write(self, spec: TableSpec, df: DataFrame, run_id: str) -> int:
+    def write(self, spec: TableSpec, df: DataFrame, run_id: str, buckets: int | None = None) -> int:
         """Write a table of a run, conformed to its schema; returns the rows written.
 
         Columns that ``df`` lacks become NULL and columns the table lacks are left out.
+        With ``buckets``, rows are stored in that many folders by their leading key
+        column; a bucket that outgrows a task is written by several.
         """
         present = set(df.columns)
         conformed = df.select(
             *[(F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
         )
+        content = content_sum(conformed)
+        if buckets is not None:
+            conformed = conformed.withColumn("bucket", _bucket(spec, buckets)).hint("rebalance", F.col("bucket"))
         observed = Observation(f"rows_{spec.layer}_{spec.name}")
-        watched = conformed.observe(observed, F.count(F.lit(1)).alias("rows"), content_sum(conformed).alias("content"))
-        watched.write.mode("errorifexists").parquet(self.path(spec, run_id))
+        watched = conformed.observe(observed, F.count(F.lit(1)).alias("rows"), content.alias("content"))
+        writer = watched.write.mode("errorifexists")
+        (writer if buckets is None else writer.partitionBy("bucket")).parquet(self.path(spec, run_id))
         self._written[self.path(spec, run_id)] = int(observed.get["content"])
         return int(observed.get["rows"])
 
@@ -204,11 +254,26 @@ class Warehouse:
             folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def stored(self, spec: TableSpec, run_id: str) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec, run_id))
+        return self._read_parts(spec, [self.path(spec, run_id)])
+
+    def stored_buckets(self, spec: TableSpec, run_id: str, count: int) -> Buckets:
+        """The buckets that a run wrote."""
+        path = self.path(spec, run_id)
+        sizes = self.stored(spec, run_id).groupBy(_bucket(spec, count).alias("bucket")).count().collect()
+        return Buckets(count, {r.bucket: (f"{path}/bucket={r.bucket}", r["count"]) for r in sizes})
 
-    def publish(self, run_id: str, specs: list[TableSpec], rows: dict[str, int]) -> None:
+    def publish(self, run_id: str, specs: list[TableSpec], rows: dict[str, int], kept: dict[str, Buckets] | None = None) -> None:
+        """Make the tables of a run current; ``kept`` has the unchanged buckets of those stored in buckets."""
         now = dt.datetime.now(dt.timezone.utc)
-        entries = [(run_id, s.qualified, self.path(s, run_id), int(rows[s.qualified]), now) for s in specs]
+        entries = []
+        for s in specs:
+            entry = (run_id, s.qualified, self.path(s, run_id), int(rows[s.qualified]), now)
+            old = (kept or {}).get(s.qualified)
+            if old is None:
+                entries.append((*entry, None, None))
+            else:
+                parts = old.parts | self.stored_buckets(s, run_id, old.count).parts
+                entries.append((*entry[:3], old.rows + entry[3], now, old.count, [(n, *part) for n, part in sorted(parts.items())]))
         self._append("_published", entries, _PUBLISHED_SCHEMA)
 
     # the whole cycle --------------------------------------------------------
@@ -228,6 +293,7 @@ class Warehouse:
         check_required: bool = True,
         check_keys: bool = True,
         findings: tuple[Finding, ...] = (),
+        kept: dict[str, Buckets] | None = None,
     ) -> RunResult:
         """Check the stored tables of a run and publish all of them or none.
 
@@ -235,6 +301,8 @@ class Warehouse:
         by content; no NULL in a required column; no repeated unique key (keys with
         a NULL never collide); an empty table never replaces a non-empty published
         one, unless the table may be empty. ``findings`` adds the job's own checks.
+        ``kept`` has unchanged buckets that stay part of a table. They were checked
+        when written, and a key never spans buckets, so they are not read again.
         """
         result = RunResult(run_id, False, dict(built), findings=list(findings))
         published = self.current_tables()
@@ -246,7 +314,8 @@ class Warehouse:
             result.stored[name] = found.rows
             written = self._written.get(self.path(spec, run_id), int(found.content))
             dupes = duplicate_keys(stored, list(spec.key)).count() if check_keys and spec.key else 0
-            emptied = not spec.may_be_empty and built[name] == 0 and published.get(name, ("", 0))[1] > 0
+            unchanged = kept[name].rows if kept and name in kept else 0
+            emptied = not spec.may_be_empty and built[name] + unchanged == 0 and published.get(name, ("", 0))[1] > 0
             result.findings += [
                 Finding(name, "row_count", int(found.rows != built[name])),
                 Finding(name, "content", int(int(found.content) != written)),
@@ -255,7 +324,7 @@ class Warehouse:
                 Finding(name, "not_emptied", int(emptied)),
             ]
         if all(f.failures == 0 for f in result.findings):
-            self.publish(run_id, specs, result.stored)
+            self.publish(run_id, specs, result.stored, kept)
             result.published = True
             self.log_run(run_id, job, "published")
         else:
@@ -267,3 +336,43 @@ class Warehouse:
         run_id = self.begin(job)
         built = {spec.qualified: self.write(spec, df, run_id) for spec, df in tables}
         return self.finish(job, run_id, [spec for spec, _ in tables], built, **checks)
+
+    def replace_keys(self, job: str, changes: list[KeyChange], **checks: bool) -> RunResult | None:
+        """Replace all rows of some leading keys in tables stored in buckets, and publish the tables together.
+
+        Only buckets that hold a replaced key are read and written; all others stay
+        where they are. Without any key to replace, nothing is written and the
+        result is None. Changes build on the stored version they were given, so jobs
+        that change one table must not run at the same time.
+        """
+        touched = [
+            [r.bucket for r in c.keys.select(_bucket(c.spec, c.stored.count).alias("bucket")).distinct().collect()] for c in changes
+        ]
+        if not any(touched):
+            return None
+        run_id = self.begin(job)
+        built, kept = {}, {}
+        for change, numbers in zip(changes, touched):
+            spec, key = change.spec, change.spec.key[0]
+            old = self._read_parts(spec, [change.stored.parts[n][0] for n in numbers if n in change.stored.parts])
+            replaced = change.keys.select(F.col(key).alias("_key")).distinct()
+            staying = old.join(replaced, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+            entering = change.rows.join(replaced, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+            merged = staying.unionByName(entering.select(*spec.schema.fieldNames()))
+            built[spec.qualified] = self.write(spec, merged, run_id, change.stored.count)
+            kept[spec.qualified] = change.stored.without(numbers)
+        return self.finish(job, run_id, [c.spec for c in changes], built, kept=kept, **checks)
+
+
+@dataclass(frozen=True)
+class KeyChange:
+    """New rows for some leading key values of a table stored in buckets.
+
+    All stored rows of the values in ``keys`` (a column named as the table's
+    leading key; NULL is a value) give way to those of ``rows`` with such a value.
+    """
+
+    spec: TableSpec
+    stored: Buckets
+    keys: DataFrame
+    rows: DataFrame
