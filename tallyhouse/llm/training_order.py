@@ -20,6 +20,8 @@ SHARD_SEQUENCES = 8_192
 END_OF_DOCUMENT = 0
 STRIDE = 2 * (SEQUENCE_TOKENS + 1)
 """Bytes of a stored sequence: its ids and an end token."""
+STAGED_SEQUENCES = 64
+"""Sequences that are compressed together before they are put in order."""
 READ_SEQUENCES = 1_024
 """Sequences that a reader hands on at a time."""
 
@@ -36,19 +38,22 @@ def in_training_order(docs: DataFrame, vocabulary: bytes, key: int, text_column:
     Texts are tokenised once. The order is computed from a sequence's number, so
     no task needs to see the others' rows to shuffle them.
     """
-    cut = docs.select(text_column).mapInArrow(_cutter(vocabulary), "packed binary")
-    place = F.monotonically_increasing_id()
-    stored = checkpointed(cut.select("packed", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("number")))
+    cut = docs.select(text_column).mapInArrow(_cutter(vocabulary), "number long, sequences long, packed binary")
+    stored = checkpointed(cut.select(F.spark_partition_id().alias("part"), "number", "sequences", "packed"))
     total, starts = 0, []
-    for part, rows in sorted(stored.groupBy("part").count().collect()):
+    for part, sequences in sorted(stored.groupBy("part").agg(F.sum("sequences")).collect()):
         starts.append({"part": part, "before": total})
-        total += rows
-    numbered = stored.join(F.broadcast(small_frame(docs.sparkSession, starts, "part long, before long")), "part")
+        total += sequences
+    numbered = stored.join(F.broadcast(small_frame(docs.sparkSession, starts, "part int, before long")), "part")
     numbered = numbered.select((F.col("before") + F.col("number")).alias("number"), "packed")
 
     def permuted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, write = zstandard.ZstdDecompressor(), zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(permute_all(batch.column(0).to_numpy(), total, key)), batch.column(1)], ["slot", "packed"])
+            for first, block in zip(*batch.columns, strict=True):
+                sequences = np.frombuffer(read.decompress(block.as_py()), "<u2").reshape(-1, SEQUENCE_TOKENS)
+                slots = permute_all(first.as_py() + np.arange(len(sequences)), total, key)
+                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array([write.compress(x.tobytes()) for x in sequences], pa.binary())], ["slot", "packed"])
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = zstandard.ZstdDecompressor()
@@ -63,21 +68,31 @@ def in_training_order(docs: DataFrame, vocabulary: bytes, key: int, text_column:
 
 
 def _cutter(vocabulary: bytes):
+    """Cut texts into blocks of sequences: the number of a block's first sequence in its task, how many it has, and their ids."""
+    block = STAGED_SEQUENCES * SEQUENCE_TOKENS
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, write = encoder(vocabulary), zstandard.ZstdCompressor(level=1)
-        held = array("I")
+        encode, write = encoder(vocabulary), zstandard.ZstdCompressor(level=3)
+        held, done = array("I"), 0
+
+        def packed(ids: array) -> pa.RecordBatch:
+            nonlocal done
+            sequences = len(ids) // SEQUENCE_TOKENS
+            done += sequences
+            content = write.compress(np.asarray(ids, "<u2").tobytes())
+            return pa.RecordBatch.from_arrays([pa.array([done - sequences]), pa.array([sequences]), pa.array([content], pa.binary())], ["number", "sequences", "packed"])
+
         for batch in batches:
-            rows = []
             for text in batch.column(0):
                 held.extend(encode(text.as_py()))
                 held.append(END_OF_DOCUMENT)
-                whole = len(held) // SEQUENCE_TOKENS * SEQUENCE_TOKENS
-                rows += [write.compress(np.asarray(held[i : i + SEQUENCE_TOKENS], "<u2").tobytes()) for i in range(0, whole, SEQUENCE_TOKENS)]
+                whole = len(held) // block * block
+                for i in range(0, whole, block):
+                    yield packed(held[i : i + block])
                 del held[:whole]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["packed"])
         if held:
-            held.extend([END_OF_DOCUMENT] * (SEQUENCE_TOKENS - len(held)))
-            yield pa.RecordBatch.from_arrays([pa.array([write.compress(np.asarray(held, "<u2").tobytes())], pa.binary())], ["packed"])
+            held.extend([END_OF_DOCUMENT] * (-len(held) % SEQUENCE_TOKENS))
+            yield packed(held)
 
     return cut
 
