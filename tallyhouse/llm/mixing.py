@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from math import inf, log
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.storage import checkpointed, small_frame
 
+_log = logging.getLogger(__name__)
+
 LABELLED_DOCUMENTS = 20_000
 """At most so many labelled documents are used to learn the domains."""
 FEATURES = 512
@@ -94,7 +97,8 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], tolerance: float = 5
     therefore reduces all documents to their different shares (in hundredths, so
     5,151 at most for three domains), over which the steps run. A domain without
     documents gets nothing, whatever its target; the others then share by their
-    targets.
+    targets. Targets that no rates can meet, because the same documents belong to
+    several domains, are approached, and a warning names the shares reached.
     """
     cells = [(tuple(x), n) for x, n in shares.groupBy("shares").agg(F.sum("n_tokens")).collect()]
     weights = list(targets.values())
@@ -113,6 +117,8 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], tolerance: float = 5
         slope = [(x - y) / most if most else 0.0 for x, y, most in zip(now, goal, have)]
         rates = [min(most, max(0.0, r - sum(s * p for s, p in zip(slope, x)))) for r, (x, _), most in zip(rates, cells, most_uses)]
         now = expected()
+    else:
+        _log.warning("targets %s not met; shares reached: %s", targets, [round(x / sum(now), 4) if sum(now) else 0.0 for x in now])
     fitted = small_frame(shares.sparkSession, [{"shares": x, "rate": r} for r, (x, _) in zip(rates, cells)], "shares array<double>, rate double")
     return shares.join(F.broadcast(fitted), "shares").select(*shares.columns, "rate")
 
