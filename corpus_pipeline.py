@@ -2,7 +2,10 @@
 
 STAGES lists (name, function). Each function takes a Spark session, the documents
 that its predecessor kept and the folder of the source tables. All but the last
-return the columns of documents.
+return the columns of documents, extra ones included, whatever their names.
+
+Documents are told apart by doc_id. Rows without one are left out by the first
+stage, and of several rows with the same doc_id one stays.
 """
 
 from __future__ import annotations
@@ -29,15 +32,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
-    replaced = pseudonyms.pseudonymised(docs, jobs.pseudonym_key(spark)).drop("pseudonyms_found")
+    named = docs.toDF(*(c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)))
+    replaced = pseudonyms.pseudonymised(named, jobs.pseudonym_key(spark)).drop("pseudonyms_found").toDF(*docs.columns)
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
 def target_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw documents so that clean, junk and toxic text get their target shares of the tokens; scarce ones are repeated."""
     labels = jobs.labelled_domains(spark.read.parquet(f"{folder}/labels.parquet"))
-    drawn = mixing.mix(docs, labels, jobs.DOMAIN_SHARES).filter("chosen").select("doc_id", F.array_repeat(F.lit(1), F.col("uses").cast("int")).alias("_uses"))
-    return docs.join(drawn, "doc_id").select(*(docs[c] for c in docs.columns), F.explode("_uses")).drop("col")
+    uses = F.explode(F.sequence(F.lit(1), F.col("uses")))
+    drawn = mixing.mix(docs, labels, jobs.DOMAIN_SHARES).filter("chosen").select("doc_id", uses).select("doc_id")
+    return docs.join(drawn, "doc_id").select(*(docs[c] for c in docs.columns))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
