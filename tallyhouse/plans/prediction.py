@@ -15,26 +15,35 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import checkpointed
+
 CATEGORICAL = ["reportingCarrier", "accidentState", "coverage", "requestType"]
 LIMITS = ["biPerPersonLimit", "biPerOccurrenceLimit", "pdLimit", "umPerPersonLimits", "umPerOccurrenceLimit"]
 TARGET = "claimDaysToClose"
 
 
 @dataclass
-class DaysToCloseModel:
+class Features:
+    """How requests become feature vectors; fitted on training requests."""
+
     indexers: list
     encoder: object
     assembler: VectorAssembler
-    regression: LinearRegressionModel
 
-    def features(self, df: DataFrame) -> DataFrame:
+    def of(self, df: DataFrame) -> DataFrame:
         out = _prepare(df)
         for ix in self.indexers:
             out = ix.transform(out)
         return self.assembler.transform(self.encoder.transform(out))
 
+
+@dataclass
+class DaysToCloseModel:
+    features: Features
+    regression: LinearRegressionModel
+
     def predict(self, df: DataFrame) -> DataFrame:
-        return self.regression.transform(self.features(df))
+        return self.regression.transform(self.features.of(df))
 
 
 def _prepare(df: DataFrame) -> DataFrame:
@@ -56,16 +65,25 @@ def train(closed: DataFrame, reg: float | None = None, seed: int = 17) -> DaysTo
 
     Without ``reg``, the regularisation strength is chosen by mean absolute
     error on a held-out fifth of the training rows, then the model is refit
-    on all of them.
+    on all of them.  Every fit passes over its rows several times, so the
+    requests and their feature vectors are stored first.
     """
+    known = checkpointed(closed.where(F.col(TARGET).isNotNull()).select(*CATEGORICAL, *LIMITS, TARGET))
     if reg is None:
-        fit_part, check_part = closed.where(F.col(TARGET).isNotNull()).randomSplit([0.8, 0.2], seed=seed)
+        fit_part, check_part = known.randomSplit([0.8, 0.2], seed=seed)
+        features = _fit_features(fit_part)
+        fit_rows, check_rows = (checkpointed(features.of(part).select("features", TARGET)) for part in (fit_part, check_part))
         errors = {}
         for r in REGULARISATION:
-            scored = train(fit_part, r).predict(check_part)
+            scored = _regression(fit_rows, r).transform(check_rows)
             errors[r] = scored.agg(F.avg(F.abs(F.col("prediction") - F.col(TARGET)))).collect()[0][0] or 0.0
         reg = min(errors, key=errors.get)
-    data = _prepare(closed.where(F.col(TARGET).isNotNull()))
+    features = _fit_features(known)
+    return DaysToCloseModel(features, _regression(checkpointed(features.of(known).select("features", TARGET)), reg))
+
+
+def _fit_features(known: DataFrame) -> Features:
+    data = _prepare(known)
     indexers = []
     for c in CATEGORICAL:
         ix = StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep").fit(data)
@@ -74,20 +92,21 @@ def train(closed: DataFrame, reg: float | None = None, seed: int = 17) -> DaysTo
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_ix" for c in CATEGORICAL], outputCols=[f"_{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
     ).fit(data)
-    data = encoder.transform(data)
     assembler = VectorAssembler(
         inputCols=[f"_{c}_vec" for c in CATEGORICAL] + [f"_{c}_log" for c in LIMITS] + [f"_{c}_missing" for c in LIMITS],
         outputCol="features",
     )
-    regression = LinearRegression(featuresCol="features", labelCol=TARGET, regParam=reg, elasticNetParam=0.0).fit(
-        assembler.transform(data)
-    )
-    return DaysToCloseModel(indexers, encoder, assembler, regression)
+    return Features(indexers, encoder, assembler)
+
+
+def _regression(rows: DataFrame, reg: float) -> LinearRegressionModel:
+    return LinearRegression(featuresCol="features", labelCol=TARGET, regParam=reg, elasticNetParam=0.0).fit(rows)
 
 
 def predict_claim_days_to_close(verifications: DataFrame) -> DataFrame:
     """Train on closed requests and score the open ones (no claimDaysToClose yet)."""
-    model = train(verifications)
-    open_requests = verifications.where(F.col(TARGET).isNull())
+    requests = checkpointed(verifications.select("requestId", *CATEGORICAL, *LIMITS, TARGET))
+    model = train(requests)
+    open_requests = requests.where(F.col(TARGET).isNull())
     scored = model.predict(open_requests)
     return scored.select("requestId", *CATEGORICAL, F.col("prediction").alias("predictedDaysToClose"))

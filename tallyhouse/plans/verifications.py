@@ -22,6 +22,7 @@ from tallyhouse.functions import times as TM
 from tallyhouse.functions import variant as V
 from tallyhouse.operators.latest import latest_by
 from tallyhouse.schemas import MONEY_COLUMNS, USER_COLUMNS, VERIFICATIONS
+from tallyhouse.session import checkpointed
 
 REQUEST_ID = "requestId"
 
@@ -60,9 +61,12 @@ def report_column_findings(fields: DataFrame, report_rows: DataFrame, target: T.
     (a table column no report id produces), 'collision' (a name produced by two
     or more report ids).
     """
+    return _column_findings(fields, checkpointed(record_keys(report_rows)), target)
+
+
+def _column_findings(fields: DataFrame, keys: DataFrame, target: T.StructType) -> DataFrame:
     spark = fields.sparkSession
     named = field_names(fields).select(F.col("id").cast("string").alias("key"), "columnName")
-    keys = record_keys(report_rows)
     unknown = keys.join(named, "key", "left_anti").select(F.lit("unknown_id").alias("problem"), F.col("key").alias("name"))
     produced = keys.join(named, "key")
     targets = spark.createDataFrame([(f.name,) for f in target.fields], "columnName string")
@@ -99,13 +103,13 @@ def field_map(fields: DataFrame, report_rows: DataFrame, target: T.StructType =
     Raises ``ReportSchemaError`` on an unknown id, a name collision, a name the
     table lacks, or a table column the report does not carry.
     """
-    findings = report_column_findings(fields, report_rows, target)
+    keys = checkpointed(record_keys(report_rows))
+    findings = _column_findings(fields, keys, target)
     problems = findings.groupBy("problem").count().orderBy("problem").collect()
     if problems:
         examples = ", ".join(f"{r.problem}:{r.name}" for r in findings.orderBy("problem", "name").limit(len(target)).collect())
         total = ", ".join(f"{r['count']} {r.problem}" for r in problems)
         raise ReportSchemaError(f"report does not fit the verification table ({total}; check_report_columns lists all): {examples}")
-    keys = record_keys(report_rows)
     named = field_names(fields).select(F.col("id").cast("string").alias("key"), "columnName")
     rows = keys.join(named.where(F.col("columnName").isin(target.fieldNames())), "key").collect()
     return FieldMap({r.columnName: r.key for r in rows})
@@ -195,10 +199,11 @@ def _typed_columns(ids: tuple[tuple[str, str], ...], target_json: str) -> list[C
     return [clean_value(f.name, f.dataType, fmap.id_of(f.name)).alias(f.name) for f in target.fields]
 
 
-def typed_verifications(records: DataFrame, fmap: FieldMap, target: T.StructType = VERIFICATIONS) -> DataFrame:
-    """The target table's columns, cleaned and typed, from one record per row."""
-    parsed = records.select("record", V.parse(F.col("record")).alias("_rec"))
-    return parsed.select(*_typed_columns(tuple(sorted(fmap.ids.items())), target.json()))
+def typed_verifications(records: DataFrame, fmap: FieldMap, target: T.StructType = VERIFICATIONS, keep: list[str] | None = None) -> DataFrame:
+    """The target table's columns, cleaned and typed, from one record per row, after the columns named in ``keep``."""
+    keep = keep or []
+    parsed = records.select(*keep, "record", V.parse(F.col("record")).alias("_rec"))
+    return parsed.select(*keep, *_typed_columns(tuple(sorted(fmap.ids.items())), target.json()))
 
 
 def build_verifications(report_rows: DataFrame, fields: DataFrame) -> DataFrame:
