@@ -33,16 +33,21 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
     return T.StructType([*fields, *schema.fields])
 
 
-def read_stream(spark: SparkSession, landing: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, landing: str, name: str, batches: int = 1) -> DataFrame:
     """A landed source as a file stream with its declared schema.
 
-    The glob matches the source whether it lands as one file or as a folder of files.
+    A run takes all files that have landed since the last one in at most
+    ``batches`` micro-batches of whole files, however many files there are: each
+    batch also reads or rewrites what earlier ones stored, so a batch for every
+    file would cost the square of the number of files.  The glob matches the
+    source whether it lands as one file or as a folder of files.
     """
-    return (
-        spark.readStream.schema(LANDED[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_path(landing, name) + "*")
-    )
+    path = source_path(landing, name) + "*"
+    stream = spark.readStream.schema(LANDED[name])
+    if batches > 1:
+        files = len(spark.read.schema(LANDED[name]).parquet(path).inputFiles())
+        stream = stream.option("maxFilesPerTrigger", max(1, -(-files // batches)))
+    return stream.parquet(path)
 
 
 # Documents ------------------------------------------------------------------
@@ -199,6 +204,9 @@ CONTRIB = T.StructType(
     ]
 )
 
+# Micro-batches that a run of the summary is divided into at most, so that a stop doesn't lose all its work.
+SUMMARY_BATCHES = 3
+
 
 def stream_monthly_summary(spark: SparkSession, landing: str) -> DataFrame:
     """Monthly per-firm upload and archive counts kept current as all four sources stream in.
@@ -210,7 +218,7 @@ def stream_monthly_summary(spark: SparkSession, landing: str) -> DataFrame:
     retracted from its old month and firm.
     """
     tables = StreamTables(spark, "monthly_summary", landing)
-    streams = [read_stream(spark, landing, n).select(F.lit(n).alias("source"), "item", "landedAt") for n in _SOURCES]
+    streams = [read_stream(spark, landing, n, SUMMARY_BATCHES).select(F.lit(n).alias("source"), "item", "landedAt") for n in _SOURCES]
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from glob import glob
 
 import pytest
 
@@ -15,9 +16,9 @@ from tallyhouse.streaming.ledger import StreamTables
 SOURCES = ["demand_documents", "demand_metadata", "demand_templates", "document_audit"]
 
 
-def landed_in_parts(spark, source: str, folder: str) -> str:
+def landed_in_parts(spark, source: str, folder: str, files: int = 3) -> str:
     for name in SOURCES:
-        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(files).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
 
@@ -42,6 +43,25 @@ def test_monthly_summary_over_many_batches_and_after_a_stop(spark, small, fresh_
     assert rows(streams.stream_monthly_summary(spark, parts).select(*columns)) == rows(jobs.demands_summary(spark, small).toDF(*columns))
 
 
+def micro_batches(warehouse: str) -> int:
+    return len(glob(f"{warehouse}/streams/*/*/_checkpoint/commits/[0-9]*"))
+
+
+@pytest.mark.parametrize(
+    "stream, source, whole",
+    [
+        (streams.stream_ingest_documents, "demand_documents", jobs.build_cases),
+    ],
+)
+def test_all_files_that_landed_are_taken_at_once(spark, small, fresh_warehouse, tmp_path, stream, source, whole):
+    parts = str(tmp_path / "parts")
+    spark.read.parquet(f"{small}/{source}.parquet").repartition(5).write.parquet(f"{parts}/{source}.parquet")
+    found = stream(spark, parts)
+    assert micro_batches(fresh_warehouse) == 1
+    expected = (whole or stream)(spark, small)
+    assert rows(found) == rows(expected.select(*found.columns))
+
+
 def test_jobs_that_log_at_once_lose_no_entry(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with ThreadPoolExecutor(4) as pool:
