@@ -51,6 +51,7 @@ def micro_batches(warehouse: str) -> int:
     "stream, source, whole",
     [
         (streams.stream_ingest_documents, "demand_documents", jobs.build_cases),
+        (streams.stream_quarantine_documents, "demand_documents", jobs.reject_malformed_documents),
     ],
 )
 def test_all_files_that_landed_are_taken_at_once(spark, small, fresh_warehouse, tmp_path, stream, source, whole):
