@@ -52,6 +52,7 @@ def micro_batches(warehouse: str) -> int:
     [
         (streams.stream_ingest_documents, "demand_documents", jobs.build_cases),
         (streams.stream_quarantine_documents, "demand_documents", jobs.reject_malformed_documents),
+        (streams.stream_daily_audit_activity, "document_audit", None),
     ],
 )
 def test_all_files_that_landed_are_taken_at_once(spark, small, fresh_warehouse, tmp_path, stream, source, whole):
