@@ -172,15 +172,9 @@ def stream_verification_pages(spark: SparkSession, landing: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fmap = VE.field_map(fields, batch)
-        latest = VE.latest_records(batch, fmap)
-        typed = VE.typed_verifications(latest.select("record", "fetchedAt", "pageNo", "rowNo"), fmap)
-        order = latest.select(
-            VE.request_id(fmap.id_of(VE.REQUEST_ID)).alias("requestId"),
-            F.col("fetchedAt").alias("_fetchedAt"),
-            F.col("pageNo").alias("_pageNo"),
-            F.col("rowNo").alias("_rowNo"),
-        )
-        rows = typed.join(order, "requestId").select(*PAGE_ROWS.fieldNames())
+        order = {"fetchedAt": "_fetchedAt", "pageNo": "_pageNo", "rowNo": "_rowNo"}
+        latest = VE.latest_records(batch, fmap).withColumnsRenamed(order)
+        rows = VE.typed_verifications(latest, fmap, keep=[*order.values()]).select(*PAGE_ROWS.fieldNames())
         current = tables.read_state("current", PAGE_ROWS, batch_id)
         best = latest_by(current.unionByName(rows), ["requestId"], [F.col("_fetchedAt"), F.col("_pageNo"), F.col("_rowNo")])
         tables.write_state("current", best.select(*PAGE_ROWS.fieldNames()), batch_id)

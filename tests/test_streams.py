@@ -53,11 +53,14 @@ def micro_batches(warehouse: str) -> int:
         (streams.stream_ingest_documents, "demand_documents", jobs.build_cases),
         (streams.stream_quarantine_documents, "demand_documents", jobs.reject_malformed_documents),
         (streams.stream_daily_audit_activity, "document_audit", None),
+        (streams.stream_verification_pages, "verify_report_rows", jobs.ingest_verifications_table),
     ],
 )
 def test_all_files_that_landed_are_taken_at_once(spark, small, fresh_warehouse, tmp_path, stream, source, whole):
     parts = str(tmp_path / "parts")
     spark.read.parquet(f"{small}/{source}.parquet").repartition(5).write.parquet(f"{parts}/{source}.parquet")
+    if source == "verify_report_rows":
+        spark.read.parquet(f"{small}/verify_fields.parquet").write.parquet(f"{parts}/verify_fields.parquet")
     found = stream(spark, parts)
     assert micro_batches(fresh_warehouse) == 1
     expected = (whole or stream)(spark, small)
