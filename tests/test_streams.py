@@ -50,6 +50,7 @@ def micro_batches(warehouse: str) -> int:
 @pytest.mark.parametrize(
     "stream, source, whole",
     [
+        (streams.stream_archive_events, "document_audit", jobs.latest_archive_event),
         (streams.stream_ingest_documents, "demand_documents", jobs.build_cases),
         (streams.stream_quarantine_documents, "demand_documents", jobs.reject_malformed_documents),
         (streams.stream_daily_audit_activity, "document_audit", None),
