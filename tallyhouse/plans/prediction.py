@@ -68,7 +68,7 @@ def train(closed: DataFrame, reg: float | None = None, seed: int = 17) -> DaysTo
     on all of them.  Every fit passes over its rows several times, so the
     requests and their feature vectors are stored first.
     """
-    known = checkpointed(closed.where(F.col(TARGET).isNotNull()).select(*CATEGORICAL, *LIMITS, TARGET))
+    known = checkpointed(closed.where(F.col(TARGET).isNotNull()))  # with all columns, since the split follows their order
     if reg is None:
         fit_part, check_part = known.randomSplit([0.8, 0.2], seed=seed)
         features = _fit_features(fit_part)
