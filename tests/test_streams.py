@@ -68,6 +68,13 @@ def test_all_files_that_landed_are_taken_at_once(spark, small, fresh_warehouse,
     assert rows(found) == rows(expected.select(*found.columns))
 
 
+def test_monthly_summary_takes_many_files_in_few_batches(spark, small, fresh_warehouse, tmp_path):
+    parts = landed_in_parts(spark, small, str(tmp_path / "parts"), files=4)
+    found = streams.stream_monthly_summary(spark, parts)
+    assert 1 < micro_batches(fresh_warehouse) <= streams.SUMMARY_BATCHES
+    assert rows(found) == rows(jobs.demands_summary(spark, small).toDF(*found.columns))
+
+
 def test_jobs_that_log_at_once_lose_no_entry(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with ThreadPoolExecutor(4) as pool:
