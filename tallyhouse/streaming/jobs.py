@@ -23,7 +23,7 @@ from tallyhouse.plans import templates as TE
 from tallyhouse.plans import verifications as VE
 from tallyhouse.schemas import AUDIT, CASES, LANDED, METADATA, TEMPLATES, VERIFICATIONS
 from tallyhouse.sources.landed import item_digest, source_path
-from tallyhouse.streaming.ledger import StreamTables, new_by_digest, run_available
+from tallyhouse.streaming.ledger import StreamTables, new_by_digest, new_items, run_available
 
 _DIGEST = T.StructField("_digest", T.StringType())
 _LANDED = T.StructField("landedAt", T.TimestampType())
@@ -56,15 +56,17 @@ CASE_ROWS = _with(CASES, _DIGEST, _LANDED)
 QUARANTINE = T.StructType([_DIGEST, T.StructField("documentId", T.StringType()), T.StructField("reason", T.StringType())])
 
 
+def _classified_documents(items: DataFrame) -> DataFrame:
+    return CA.classify_parsed(items.select("_digest", "landedAt", V.parse(F.col("item")).alias("_v")), ["landedAt"])
+
+
 def ingest_documents(spark: SparkSession, landing: str) -> StreamTables:
     """Stream landed document items into the raw cases table and a quarantine of rejected items."""
     tables = StreamTables(spark, "documents", landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = CA.parse_documents(batch, ["landedAt"])
-        classified = CA.classify_parsed(parsed, ["landedAt"])
         seen = tables.read("cases", CASE_ROWS, batch_id).select("_digest").unionByName(tables.read("quarantine", QUARANTINE, batch_id).select("_digest"))
-        fresh = new_by_digest(classified, seen).persist()
+        fresh = _classified_documents(new_items(batch, seen)).persist()
         tables.append("cases", fresh.where(F.col("reason").isNull()).select(*CASE_ROWS.fieldNames()), batch_id)
         rejected = fresh.where(F.col("reason").isNotNull())
         tables.append("quarantine", rejected.select("_digest", F.col("_rejectedId").alias("documentId"), "reason"), batch_id)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import use_utc, warehouse_root
+from tallyhouse.sources.landed import item_digest
 
 
 class StreamTables:
@@ -84,6 +85,19 @@ def new_by_digest(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return batch.join(fresh, "_digest").where(F.col("landedAt") == F.col("_landed")).dropDuplicates(["_digest"]).drop("_landed")
 
 
+def new_items(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """A batch's item texts that are not stored yet: ``_digest``, ``landedAt`` of the first landing, and ``item``.
+
+    Texts are dealt over all shuffle partitions by digest before anything is
+    parsed. Parsing costs far more than reading, so the file splits, sized by
+    bytes and about as many as there are cores, would leave cores idle.
+    """
+    partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = batch.select(item_digest(F.col("item")).alias("_digest"), "landedAt", "item").repartition(partitions, "_digest")
+    first = dealt.groupBy("_digest").agg(F.min("landedAt").alias("landedAt"), F.first("item").alias("item"))
+    return first.join(seen.select("_digest"), "_digest", "left_anti")
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything landed so far in micro-batches, then stop; progress is kept in ``checkpoint``."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

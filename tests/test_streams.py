@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from glob import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.functions.json_text import spaced
 from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sources.landed import item_digest
 from tallyhouse.streaming import jobs as streams
-from tallyhouse.streaming.ledger import StreamTables
+from tallyhouse.streaming.ledger import StreamTables, new_items
 
 SOURCES = ["demand_documents", "demand_metadata", "demand_templates", "document_audit"]
 
@@ -75,6 +78,15 @@ def test_monthly_summary_takes_many_files_in_few_batches(spark, small, fresh_war
     assert rows(found) == rows(jobs.demands_summary(spark, small).toDF(*found.columns))
 
 
+def test_new_items_are_dealt_over_all_partitions_before_they_are_parsed(spark):
+    landed = [(f'{{"n":{i % 40}}}', datetime(2024, 1, 1 + i // 40)) for i in range(80)]
+    batch = spark.createDataFrame(landed, "item string, landedAt timestamp").coalesce(1)
+    seen = batch.where("item = '{\"n\":3}'").select(item_digest(F.col("item")).alias("_digest"))
+    found = new_items(batch, seen).select("item", "landedAt", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.item, r.landedAt) for r in found) == sorted(x for x in landed[:40] if x[0] != '{"n":3}')
+    assert len({r.task for r in found}) > 1
+
+
 def test_jobs_that_log_at_once_lose_no_entry(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with ThreadPoolExecutor(4) as pool:
