@@ -22,7 +22,7 @@ from tallyhouse.plans import metadata as ME
 from tallyhouse.plans import templates as TE
 from tallyhouse.plans import verifications as VE
 from tallyhouse.schemas import AUDIT, CASES, LANDED, METADATA, TEMPLATES, VERIFICATIONS
-from tallyhouse.sources.landed import item_digest, source_path
+from tallyhouse.sources.landed import source_path
 from tallyhouse.streaming.ledger import StreamTables, new_by_digest, new_items, run_available
 
 _DIGEST = T.StructField("_digest", T.StringType())
@@ -135,13 +135,11 @@ def stream_daily_audit_activity(spark: SparkSession, landing: str) -> DataFrame:
     tables = StreamTables(spark, "audit_activity", landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        items = batch.select(item_digest(F.col("item")).alias("_digest"), "landedAt", V.parse(F.col("item")).alias("_v"))
-        fresh = new_by_digest(items, tables.read("seen", SEEN, batch_id)).persist()
+        items = new_items(batch, tables.read("seen", SEEN, batch_id)).select("_digest", "landedAt", V.parse(F.col("item")).alias("_v"))
         secs = N.truncate(N.to_double(V.at(F.col("_v"), "$.createdTs")))
         action = V.string_or_null(V.at(F.col("_v"), "$.actionType"))
-        dated = fresh.select(F.to_date(F.timestamp_seconds(secs)).alias("day"), action.alias("actionType"), "landedAt").where(
-            F.col("day").isNotNull() & F.col("actionType").isNotNull()
-        )
+        fresh = items.select("_digest", "landedAt", F.to_date(F.timestamp_seconds(secs)).alias("day"), action.alias("actionType")).persist()
+        dated = fresh.where(F.col("day").isNotNull() & F.col("actionType").isNotNull())
         closes = F.to_timestamp(F.date_add(F.col("day"), ACTIVITY_GRACE_DAYS + 1))
         counts = dated.groupBy("day", "actionType").agg(
             F.count_if(F.col("landedAt") < closes).alias("events"), F.count_if(F.col("landedAt") >= closes).alias("lateEvents")
