@@ -23,7 +23,7 @@ from tallyhouse.plans import templates as TE
 from tallyhouse.plans import verifications as VE
 from tallyhouse.schemas import AUDIT, CASES, LANDED, METADATA, TEMPLATES, VERIFICATIONS
 from tallyhouse.sources.landed import source_path
-from tallyhouse.streaming.ledger import StreamTables, new_by_digest, new_items, run_available
+from tallyhouse.streaming.ledger import StreamTables, new_items, run_available
 
 _DIGEST = T.StructField("_digest", T.StringType())
 _LANDED = T.StructField("landedAt", T.TimestampType())
@@ -224,7 +224,7 @@ def stream_monthly_summary(spark: SparkSession, landing: str) -> DataFrame:
         tmpl = batch.where(F.col("source") == "demand_templates")
         aud = batch.where((F.col("source") == "document_audit") & F.col("item").contains(AU.ARCHIVE_ACTION))
 
-        new_cases = new_by_digest(CA.classify_parsed(CA.parse_documents(docs, ["landedAt"]), ["landedAt"]), tables.read("cases", CASE_ROWS, batch_id))
+        new_cases = _classified_documents(new_items(docs, tables.read("cases", CASE_ROWS, batch_id)))
         new_cases = new_cases.where(F.col("reason").isNull()).select(*CASE_ROWS.fieldNames())
         meta_parsed = ME.parsed_metadata(meta.select("item"))
         new_meta = meta_parsed.where(F.col("reason").isNull()).select("_digest", *ME._classified_columns()).select(*META_ROWS.fieldNames())

@@ -78,13 +78,6 @@ class StreamTables:
         self.append(f"{name}__versions", self.spark.createDataFrame([(version,)], "version bigint"), version)
 
 
-def new_by_digest(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Rows of a batch whose ``_digest`` is not stored yet, one per digest (the first landing kept)."""
-    first = batch.groupBy("_digest").agg(F.min("landedAt").alias("_landed"))
-    fresh = first.join(seen.select("_digest"), "_digest", "left_anti")
-    return batch.join(fresh, "_digest").where(F.col("landedAt") == F.col("_landed")).dropDuplicates(["_digest"]).drop("_landed")
-
-
 def new_items(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """A batch's item texts that are not stored yet: ``_digest``, ``landedAt`` of the first landing, and ``item``.
 
