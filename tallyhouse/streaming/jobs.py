@@ -91,22 +91,15 @@ def stream_quarantine_documents(spark: SparkSession, landing: str) -> DataFrame:
 ARCHIVE_ROWS = _with(AUDIT, _DIGEST)
 
 
-def _archive_rows(batch: DataFrame) -> DataFrame:
-    return AU.classify_audit(batch).select("_digest", *AUDIT.fieldNames())
-
-
 def stream_archive_events(spark: SparkSession, landing: str) -> DataFrame:
     """Each document's latest archive event or events, kept per document across micro-batches."""
     tables = StreamTables(spark, "archive_events", landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = tables.read_state("latest", ARCHIVE_ROWS, batch_id)
-        rows = _archive_rows(batch)
-        touched = rows.select("documentId").where(F.col("documentId").isNotNull()).distinct()
-        candidates = current.join(touched, "documentId", "left_semi").unionByName(rows).dropDuplicates(["_digest"])
-        updated = latest_with_ties(candidates, "documentId", "createdTs").select(*ARCHIVE_ROWS.fieldNames())
-        kept = current.join(touched, "documentId", "left_anti")
-        tables.write_state("latest", kept.unionByName(updated), batch_id)
+        fresh = new_items(batch.where(F.col("item").contains(AU.ARCHIVE_ACTION)), current)
+        rows = AU.classify_events(fresh).select(*ARCHIVE_ROWS.fieldNames())
+        tables.write_state("latest", latest_with_ties(current.unionByName(rows), "documentId", "createdTs"), batch_id)
 
     run_available(read_stream(spark, landing, "document_audit"), handle, tables.checkpoint)
     out = tables.read_state("latest", ARCHIVE_ROWS)

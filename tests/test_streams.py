@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.functions.json_text import spaced
+from tallyhouse.plans import audit
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.landed import item_digest
 from tallyhouse.streaming import jobs as streams
@@ -87,6 +88,19 @@ def test_new_items_are_dealt_over_all_partitions_before_they_are_parsed(spark):
     assert len({r.task for r in found}) > 1
 
 
+def test_archive_events_of_one_file_are_parsed_in_many_tasks(spark, small, fresh_warehouse, tmp_path, monkeypatch):
+    spark.read.parquet(f"{small}/document_audit.parquet").coalesce(1).write.parquet(f"{tmp_path}/document_audit.parquet")
+    classify, tasks = audit.classify_events, []
+
+    def counted(items, keep=None):
+        tasks.append(items.select(F.spark_partition_id()).distinct().count())
+        return classify(items, keep)
+
+    monkeypatch.setattr(audit, "classify_events", counted)
+    streams.stream_archive_events(spark, str(tmp_path))
+    assert tasks[0] > 1
+
+
 def test_jobs_that_log_at_once_lose_no_entry(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with ThreadPoolExecutor(4) as pool:
