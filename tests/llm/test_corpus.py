@@ -86,6 +86,41 @@ def test_near_copies_equal_all_pairs(docs):
     assert group[10] == 7 and group[5] == group[6]
 
 
+def test_a_family_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+
+    def edited(words, edits):  # random words, made up for the test
+        words = list(words)
+        for at in draw.choice(len(words), edits, replace=False):
+            words[at] = f"w{draw.integers(1 << 40)}"
+        return words
+
+    base = edited([""] * 500, 500)
+    near = [edited(base, k % 5) for k in range(120)]
+    far = [edited(base, 14 + k % 3) for k in range(70)]
+    family = [*near, *far, *(edited(x, 2) for x in far[:10])]  # the last ones link with far ones alone
+    bridge = edited(base, 9)
+    family += [bridge, edited(bridge, 8)]  # linked with the others through the bridge
+    sets = [shingles(" ".join(x)) for x in family]
+    group = list(range(len(sets)))
+    linked = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if 100 * len(x & y) >= 80 * len(x | y)]
+    for _ in range(9):
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+
+    alike, compared = near_copies._alike, []
+
+    def counted(pairs, nodes):
+        compared.append(pairs.count())
+        return alike(pairs, nodes)
+
+    monkeypatch.setattr(near_copies, "_alike", counted)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(family)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.linked_groups(docs).collect()} == dict(enumerate(group))
+    assert len(set(group)) > 60
+    assert sum(compared) < 10 * len(family)
+
+
 def test_linked_sets_share_a_signature_whatever_is_frequent():
     draw = np.random.default_rng(3)
     for size in (2, 3, 5, 9, 40, 333):
